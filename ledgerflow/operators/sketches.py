@@ -1,0 +1,57 @@
+"""Bounded-memory frequency sketches.
+
+Misra-Gries summaries (Misra and Gries 1982; mergeability per Agarwal et al.,
+"Mergeable Summaries", 2012): each partition keeps at most ``k`` counters in
+one pass over its rows and emits them with its row count.  Summing the
+counters of all partitions underestimates every item's count by at most
+n / (k + 1), and any item above that share survives somewhere.  The merged
+counters are a distributed group-by over at most k rows per partition, so no
+task ever holds more than a summary.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_DDL = "item string, count bigint, rows bigint"
+
+
+def _misra_gries(k: int):
+    def run(batches):
+        counters: dict[str, int] = {}
+        rows = 0
+        for pdf in batches:
+            col = pdf.iloc[:, 0]
+            rows += len(col)
+            for item, c in col.dropna().value_counts().items():
+                counters[item] = counters.get(item, 0) + int(c)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {a: c - cut for a, c in counters.items() if c > cut}
+        items = list(counters)
+        yield pd.DataFrame({
+            "item": pd.Series(items + [None], dtype=object),
+            "count": [counters[a] for a in items] + [0],
+            "rows": [0] * len(items) + [rows],
+        })
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, slack: float = 0.05) -> DataFrame:
+    """Items of ``column`` (non-NULL) holding at least ``share`` of all rows.
+
+    ``k`` is chosen so the undercount is at most ``share * slack / 2`` of the
+    rows; items are reported when their estimate reaches ``share * (1 -
+    slack/2)``, so every item at the share is found and none below
+    ``share * (1 - slack)`` is.  Returns ``item, estimate``.
+    """
+    k = int(2.0 / (share * slack)) + 1
+    summary = df.select(F.col(column).cast("string")).mapInPandas(_misra_gries(k), SUMMARY_DDL)
+    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    n = summary.agg(F.sum("rows")).first()[0] or 0
+    merged = summary.filter(F.col("item").isNotNull()).groupBy("item").agg(
+        F.sum("count").alias("estimate"))
+    return merged.filter(F.col("estimate") >= F.lit(share * (1 - slack / 2) * n))
