@@ -1,8 +1,9 @@
 """Iterative graph algorithms over ledger edge tables.
 
-Every loop is a sequence of DataFrame joins and aggregations; the state table
-is checkpointed into the shared work folder each round, so lineage stays short
-and a lost executor costs one round, not the whole history.  Loops stop on a
+Every loop is a sequence of DataFrame joins and aggregations with one action
+per round.  State is persisted between rounds and checkpointed into the shared
+work folder every few rounds, so lineage stays short and a lost executor costs
+a few rounds, not the whole history.  Loops stop on a
 fixpoint test (a count), never on a fixed round budget that could cut results.
 Hub nodes (an address on a tenth of all rows) only ever appear as join or
 group keys, where partial aggregation and adaptive skew-join splitting apply;
@@ -11,6 +12,7 @@ no group is collected into one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = cut_lineage(_undirected(edges))
     labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
+    rounds = _Rounds(every=2)
     while True:
         cand = e.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("cand"))
@@ -42,12 +45,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         step = step.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        step = cut_lineage(step)
-        changed = step.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = step
-        if changed == 0:
-            return labels
+        step = rounds.keep(step.join(labels.withColumnRenamed("label", "old"), "node").select(
+            "node", "label", (F.col("label") != F.col("old")).alias("moved")))
+        moved = step.filter("moved").isEmpty() is False
+        labels = step.drop("moved")
+        if not moved:
+            out = cut_lineage(labels)
+            rounds.release()
+            return out
 
 
 def address_clusters(resolved: DataFrame) -> DataFrame:
@@ -66,61 +71,94 @@ def address_clusters(resolved: DataFrame) -> DataFrame:
         F.col("node").alias("address"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
+class _Rounds:
+    """Keeps the frames of an iterative job: persisted between rounds, written
+    to the reliable checkpoint folder every ``every`` rounds so that lineage
+    stays short and an executor loss replays at most that many rounds."""
+
+    def __init__(self, every: int = 8):
+        self.every = every
+        self.k = 0
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.k += 1
+        if self.k % self.every == 0:
+            df = cut_lineage(df)
+        else:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.held.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held = []
+
+
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search forward from ``seeds(node)`` along ``edges(src, dst)``.
 
-    Returns ``node, hops`` with hops the fewest edges from any seed.  Each
-    round expands only the newest frontier and drops already-visited nodes.
+    Returns ``node, hops`` with hops the fewest edges from any seed.  The state
+    is one table of visited nodes; each round expands only the newest frontier
+    (rows with the latest hop count), drops already-visited nodes, and one
+    action tests whether anything was added.
     """
     e = cut_lineage(edges.select("src", "dst").distinct())
-    frontier = cut_lineage(seeds.select("node").distinct().withColumn("hops", F.lit(0).cast("long")))
-    visited = frontier
+    rounds = _Rounds(every=4)
+    state = rounds.keep(seeds.select("node").distinct().withColumn("hops", F.lit(0).cast("long")))
     k = 0
     while True:
-        k += 1
+        frontier = state.filter(F.col("hops") == k)
         nxt = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
-        nxt = nxt.join(visited.select("node"), "node", "left_anti").withColumn(
-            "hops", F.lit(k).cast("long"))
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
-            return visited
-        visited = cut_lineage(visited.unionByName(nxt))
-        frontier = nxt
+        nxt = nxt.join(state.select("node"), "node", "left_anti").withColumn("hops", F.lit(k + 1).cast("long"))
+        state = rounds.keep(state.unionByName(nxt))
+        k += 1
+        if state.filter(F.col("hops") == k).isEmpty():
+            break
+    out = cut_lineage(state)
+    rounds.release()
+    return out
 
 
 def longest_path_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Depth of each node in a DAG: 0 without in-edges, else 1 + max parent depth.
 
-    Semi-naive relaxation: only nodes whose depth grew last round push along
-    their out-edges, so total work is proportional to the edges on improving
-    paths, and the loop ends once no depth grows.
+    Level-synchronous: level 0 holds the nodes without in-edges and level k+1
+    the heads of edges leaving level k, so a node is on level k exactly when
+    some path of length k from a source ends at it, and its depth is its
+    highest level.  The number of rounds is the longest path length.
     """
     e = cut_lineage(edges.select("src", "dst").distinct())
     all_nodes = nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
         e.select(F.col("dst").alias("node"))).distinct()
-    depth = cut_lineage(all_nodes.withColumn("depth", F.lit(0).cast("long")))
-    changed = depth
+    rounds = _Rounds()
+    level = rounds.keep(all_nodes.join(e.select(F.col("dst").alias("node")), "node", "left_anti"))
+    levels = [level.withColumn("depth", F.lit(0).cast("long"))]
+    k = 0
     while True:
-        push = changed.join(e, changed["node"] == e["src"]).groupBy(F.col("dst").alias("node")).agg(
-            (F.max("depth") + 1).alias("cand"))
-        grown = push.join(depth, "node").filter(F.col("cand") > F.col("depth")).select(
-            "node", F.col("cand").alias("depth"))
-        grown = cut_lineage(grown)
-        if grown.limit(1).count() == 0:
-            return depth
-        depth = cut_lineage(
-            depth.join(grown.withColumnRenamed("depth", "new"), "node", "left").select(
-                "node", F.coalesce("new", "depth").alias("depth")))
-        changed = grown
-
-
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+        k += 1
+        nxt = rounds.keep(level.join(e, level["node"] == e["src"]).select(F.col("dst").alias("node")).distinct())
+        if nxt.isEmpty():
+            break
+        levels.append(nxt.withColumn("depth", F.lit(k).cast("long")))
+        level = nxt
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    out = cut_lineage(out.groupBy("node").agg(F.max("depth").alias("depth")))
+    rounds.release()
+    return out
+
+
+def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
+             max_rounds: int = 1000) -> DataFrame:
     """Damped PageRank over distinct directed edges ``src, dst``; scores sum to 1.
 
-    Power iteration; dangling nodes spread their score evenly.  Stops when the
-    L1 change between rounds falls below ``tol`` (the error after stopping is
-    at most tol * d / (1 - d)).
+    Power iteration; dangling nodes spread their score evenly.  One action per
+    round yields both the largest relative change and the dangling mass for
+    the next round.  Convergence is geometric with ratio at most d, so after
+    stopping each score is within about ``rel_tol * d / (1 - d)`` (relative).
     """
     e = cut_lineage(edges.select("src", "dst").distinct())
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
@@ -128,18 +166,24 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
     nodes = cut_lineage(nodes.join(outdeg, "node", "left").select(
         "node", F.coalesce("out", F.lit(0)).alias("out")))
     n = nodes.count()
-    rank = cut_lineage(nodes.select("node", "out", F.lit(1.0 / n).alias("score")))
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    rounds = _Rounds(every=4)
+    rank = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
+    dangling = rank.filter(F.col("out") == 0).count() / n
     for _ in range(max_rounds):
         contrib = rank.filter(F.col("out") > 0).join(e, rank["node"] == e["src"]).groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") / F.col("out")).alias("c"))
-        dangling = rank.filter(F.col("out") == 0).agg(F.sum("score")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
-        new = rank.join(contrib, "node", "left").select(
-            "node", "out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-            F.abs(F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) - F.col("score")).alias("d"))
-        new = cut_lineage(new)
-        delta = new.agg(F.sum("d")).first()[0]
-        rank = new.drop("d")
-        if delta < tol:
+        score = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        new = rounds.keep(rank.join(contrib, "node", "left").select(
+            "node", "out", score.alias("score"),
+            (F.abs(score - F.col("score")) / score).alias("rel")))
+        stats = new.agg(F.max("rel"), F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0))).first()
+        rank = new.drop("rel")
+        dangling = stats[1] or 0.0
+        if stats[0] < rel_tol:
             break
-    return rank.select(F.col("node"), "score")
+    out = cut_lineage(rank.select("node", "score"))
+    rounds.release()
+    return out

@@ -51,7 +51,7 @@ def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched:
         for f in rows.schema.fields])
     staging = new_folder(spark, "stage")
     rows.unionByName(marker).write.partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -62,8 +62,9 @@ def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched:
 
 def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if _exists(spark, path):
+        # An explicit schema also reads a folder that holds no data files yet.
         key = ddl.split(" ", 1)[0]
-        return spark.read.parquet(path).filter(F.col(key).isNotNull())
+        return spark.read.schema(ddl + ", bucket int").parquet(path).filter(F.col(key).isNotNull())
     return spark.createDataFrame([], ddl + ", bucket int")
 
 
@@ -126,9 +127,17 @@ def _best_row(rows: DataFrame) -> DataFrame:
         (-F.col("k.i")).alias("num_inputs"), (-F.col("k.o")).alias("num_outputs"))
 
 
+_TX_DDL = "tx_hash string, tx_value bigint, timestamp timestamp, num_inputs bigint, num_outputs bigint"
+
+
+def keyed_transactions(spark: SparkSession, store: str) -> DataFrame:
+    """The keyed transaction table at ``store``, without its bucket column."""
+    return _stored(spark, store, _TX_DDL).select(*L.TRANSACTION_COLS)
+
+
 def merge_transactions(spark: SparkSession, batch: DataFrame, store: str) -> None:
     """Upsert a batch of transaction rows into the keyed table at ``store``."""
-    ddl = "tx_hash string, tx_value bigint, timestamp timestamp, num_inputs bigint, num_outputs bigint"
+    ddl = _TX_DDL
     b = batch.select(*L.TRANSACTION_COLS).withColumn("bucket", bucket_of(F.col("tx_hash")))
     touched = b.select("bucket").distinct()
     old = _stored(spark, store, ddl).join(touched, "bucket", "left_semi")

@@ -61,7 +61,7 @@ def merge_ledger_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if days:
         # A rerun of a batch changes nothing.
         I.merge_transactions(spark, t.filter(utc_day(F.col("timestamp")) == F.lit(days[0])), store)
-    return I._stored(spark, store, "tx_hash string").select(*L.TRANSACTION_COLS)
+    return I.keyed_transactions(spark, store)
 
 
 def _replay(spark, tables_dir):

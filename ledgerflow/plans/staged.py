@@ -122,8 +122,9 @@ def run_flows(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> str:
 
 
 def run_staged(spark: SparkSession, files: DataFrame, out_dir: str,
-               steps: tuple[str, ...] = STEPS, fmt: str = "parquet") -> DataFrame:
-    """Run (or resume) the staged job; returns the stored flows table.
+               steps: tuple[str, ...] = STEPS, fmt: str = "parquet") -> DataFrame | None:
+    """Run (or resume) the staged job; returns the stored flows table once the
+    flows step has completed (None when only earlier steps were asked for).
 
     Completed steps are skipped; the first failing step raises, so later steps
     never run on missing or partial input.
@@ -137,6 +138,8 @@ def run_staged(spark: SparkSession, files: DataFrame, out_dir: str,
             run_resolve(spark, out_dir, fmt)
         else:
             run_flows(spark, out_dir, fmt)
+    if completed_attempt(spark, out_dir, "flows") is None:
+        return None
     return step_table(spark, out_dir, "flows", "addrs", fmt)
 
 
