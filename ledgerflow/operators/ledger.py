@@ -173,6 +173,27 @@ def pro_rata(input_value: Column, output_value: Column, total: Column) -> Column
     return F.try_divide(product.cast("double"), total.cast("double"))
 
 
+# Largest number of inputs (and of outputs) of one transaction that meet in
+# one task of the flow split; bigger transactions are cut into a grid of cells.
+PAIR_CHUNK = 2048
+
+
+def flow_cells(resolved: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Per transaction with resolved inputs and paying outputs: ``sum_in`` and
+    the grid size of its flow split, ``in_cells`` x ``out_cells``.
+
+    Both sides are counted with partial aggregation first, so a transaction
+    holding a large share of all rows costs one row per map task here.
+    """
+    ins = resolved.groupBy("tx_hash").agg(
+        F.sum("input_value").alias("sum_in"), F.count(F.lit(1)).alias("n_in"))
+    outs = paying_outputs(outputs).groupBy("tx_hash").agg(F.count(F.lit(1)).alias("n_out"))
+    return ins.join(outs, "tx_hash").select(
+        "tx_hash", "sum_in",
+        F.ceil(F.col("n_in") / F.lit(PAIR_CHUNK)).cast("int").alias("in_cells"),
+        F.ceil(F.col("n_out") / F.lit(PAIR_CHUNK)).cast("int").alias("out_cells"))
+
+
 def address_flows(resolved: DataFrame, outputs: DataFrame) -> DataFrame:
     """Payer-to-payee flows: each resolved input x each non-zero output of a tx.
 
@@ -180,10 +201,29 @@ def address_flows(resolved: DataFrame, outputs: DataFrame) -> DataFrame:
     resolved inputs only, so on partial history the known payers are credited
     with whole outputs; NULL when ``sum_in`` is 0.  A transaction missing
     either side gives nothing.  Self-payments and repeated pairs stay.
+
+    The pairs of one transaction are its inputs times its outputs, so one
+    transaction with many of both would otherwise build all its pairs in a
+    single task.  Each transaction is cut into a grid: input ``i`` falls in row
+    ``i mod in_cells``, output ``j`` in column ``j mod out_cells``; an input is
+    copied to every column and an output to every row, and the join on
+    ``(tx_hash, row, column)`` meets every input and output exactly once in
+    a cell of at most ``PAIR_CHUNK`` x ``PAIR_CHUNK`` pairs.  Ordinary
+    transactions have a 1 x 1 grid and are not copied.  Cells derive from row
+    content only, so a retried task rebuilds the same cells.
     """
-    r = with_input_total(resolved.select("tx_hash", "input_value", "input_address"))
-    o = paying_outputs(outputs.select("tx_hash", "output_value", "output_address"))
-    return r.join(o, "tx_hash", "inner").select(
+    r = resolved.select("tx_hash", "input_index", "input_value", "input_address")
+    o = paying_outputs(outputs.select("tx_hash", "output_index", "output_value", "output_address"))
+    cells = flow_cells(r, o)
+    r = r.join(cells, "tx_hash").select(
+        "tx_hash", "input_value", "input_address", "sum_in",
+        F.pmod(F.coalesce("input_index", F.lit(0)), F.col("in_cells")).alias("cell_in"),
+        F.explode(F.sequence(F.lit(0), F.col("out_cells") - 1)).alias("cell_out"))
+    o = o.join(cells.select("tx_hash", "in_cells", "out_cells"), "tx_hash").select(
+        "tx_hash", "output_value", "output_address",
+        F.explode(F.sequence(F.lit(0), F.col("in_cells") - 1)).alias("cell_in"),
+        F.pmod(F.coalesce("output_index", F.lit(0)), F.col("out_cells")).alias("cell_out"))
+    return r.join(o, ["tx_hash", "cell_in", "cell_out"], "inner").select(
         F.col("input_address").alias("payer_address"),
         F.col("output_address").alias("payee_address"),
         pro_rata(F.col("input_value"), F.col("output_value"), F.col("sum_in")).alias("value"),
@@ -208,5 +248,5 @@ __all__ = [
     "COINBASE_INDEX", "ZERO_HASH", "input_refs", "output_scripts", "tx_outputs",
     "transaction_summary", "paying_outputs", "in_period", "resolve_inputs",
     "transaction_edges", "unspent_outputs", "dangling_inputs", "input_totals",
-    "with_input_total", "address_flows", "address_balances", "pro_rata",
+    "with_input_total", "flow_cells", "address_flows", "address_balances", "pro_rata",
 ]

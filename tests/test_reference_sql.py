@@ -67,3 +67,15 @@ def test_job_matches_sql(spark, data_root, folder, name):
     want = duck_rows(tables_dir, reference_sql.statement(name))
     diff = same_bag(got, want)
     assert diff is None, f"{name} on {folder}: {diff}"
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_flow_grid_cells_give_the_same_flows(spark, data_root, monkeypatch, chunk):
+    """Cutting transactions into small grid cells changes no flow."""
+    from ledgerflow.operators import ledger as L
+
+    monkeypatch.setattr(L, "PAIR_CHUNK", chunk)
+    tables_dir = os.path.join(data_root, "odd")
+    got = [tuple(r) for r in J.address_flows_job(spark, tables_dir).collect()]
+    want = duck_rows(tables_dir, reference_sql.statement("address_flows"))
+    assert same_bag(got, want) is None
