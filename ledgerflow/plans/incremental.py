@@ -50,7 +50,8 @@ def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched:
         (F.col("bucket") if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name))
         for f in rows.schema.fields])
     staging = new_folder(spark, "stage")
-    rows.unionByName(marker).write.partitionBy("bucket").parquet(staging)
+    # One writer per bucket keeps the file count per batch at the touched buckets.
+    rows.unionByName(marker).repartition("bucket").write.partitionBy("bucket").parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -201,7 +202,7 @@ class UtxoStore:
             # Reliable copy before the stored set it derives from is replaced.
             delta = cut_lineage(delta)
             _overwrite_buckets(spark, new_set, self.utxo, touched, "tx_hash")
-            s.write.mode("append").partitionBy("bucket").parquet(self.spent)
+            s.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.spent)
             self._merge_balances(delta)
         finally:
             new_set.unpersist()
