@@ -128,10 +128,16 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the heads of edges leaving level k, so a node is on level k exactly when
     some path of length k from a source ends at it, and its depth is its
     highest level.  The number of rounds is the longest path length.
+
+    Self-loops (a row naming its own transaction as funder) are damage, not
+    funding, and are left out.  Any other cycle would make levels go on for
+    ever; a DAG's longest path has fewer edges than it has nodes, so a level
+    beyond the node count proves a cycle and raises ``ValueError``.
     """
-    e = cut_lineage(edges.select("src", "dst").distinct())
-    all_nodes = nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
-        e.select(F.col("dst").alias("node"))).distinct()
+    e = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
+    all_nodes = cut_lineage(nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
+        e.select(F.col("dst").alias("node"))).distinct())
+    n_nodes = all_nodes.count()
     rounds = _Rounds()
     level = rounds.keep(all_nodes.join(e.select(F.col("dst").alias("node")), "node", "left_anti"))
     levels = [level.withColumn("depth", F.lit(0).cast("long"))]
@@ -141,6 +147,9 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = rounds.keep(level.join(e, level["node"] == e["src"]).select(F.col("dst").alias("node")).distinct())
         if nxt.isEmpty():
             break
+        if k >= n_nodes:
+            rounds.release()
+            raise ValueError("the edges contain a cycle; depth is undefined")
         levels.append(nxt.withColumn("depth", F.lit(k).cast("long")))
         level = nxt
     out = levels[0]
