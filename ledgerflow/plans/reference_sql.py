@@ -17,6 +17,8 @@ NAMES = (
     "tx_value_check", "transaction_fees", "daily_fees", "coinbase_rewards",
     "daily_volume", "tx_shape_histogram", "pair_flow_totals", "address_degrees",
     "address_activity", "utxo_as_of", "balance_history", "coin_days_destroyed",
+    "tx_int_ids", "bucket_sample", "dedupe_ledger", "merge_ledger_upsert",
+    "utxo_incremental_update", "balances_incremental_update",
 )
 
 

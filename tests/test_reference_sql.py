@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from ledgerflow.plans import ledger_jobs as J
+from ledgerflow.plans import maintenance_jobs as M
 from ledgerflow.plans import reference_sql
 
 from rowcompare import same_bag
@@ -44,6 +45,12 @@ JOBS = {
     "utxo_as_of": J.utxo_as_of_job,
     "balance_history": J.balance_history_job,
     "coin_days_destroyed": J.coin_days_destroyed_job,
+    "tx_int_ids": J.tx_int_ids_job,
+    "bucket_sample": J.bucket_sample_job,
+    "dedupe_ledger": M.dedupe_ledger_job,
+    "merge_ledger_upsert": M.merge_ledger_upsert_job,
+    "utxo_incremental_update": M.utxo_incremental_update_job,
+    "balances_incremental_update": M.balances_incremental_update_job,
 }
 
 
