@@ -71,6 +71,30 @@ def address_clusters(resolved: DataFrame) -> DataFrame:
         F.col("node").alias("address"), F.col("label").alias("cluster_id"), "cluster_size")
 
 
+def cluster_flows(flows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Value flows between common-owner clusters.
+
+    ``clusters(address, cluster_id)`` maps input addresses to their cluster;
+    an address outside it (one that never spent) is a cluster of its own.
+    Flows are first totalled per address pair (partial aggregation absorbs hot
+    addresses), then both ends are mapped to clusters and totalled again per
+    cluster pair.  ``internal`` marks flows that stay inside one cluster, such
+    as change.  Flows with a NULL address or a NULL value are left out.
+    """
+    pairs = flows.filter(F.col("payer_address").isNotNull() & F.col("payee_address").isNotNull()
+                         & F.col("value").isNotNull()).groupBy("payer_address", "payee_address").agg(
+        F.count(F.lit(1)).alias("flows"), F.sum("value").alias("value"))
+    c = clusters.select("address", "cluster_id")
+    payer = c.select(F.col("address").alias("payer_address"), F.col("cluster_id").alias("payer_cluster"))
+    payee = c.select(F.col("address").alias("payee_address"), F.col("cluster_id").alias("payee_cluster"))
+    mapped = pairs.join(payer, "payer_address", "left").join(payee, "payee_address", "left").select(
+        F.coalesce("payer_cluster", "payer_address").alias("payer_cluster"),
+        F.coalesce("payee_cluster", "payee_address").alias("payee_cluster"), "flows", "value")
+    return mapped.groupBy("payer_cluster", "payee_cluster").agg(
+        F.sum("flows").alias("flows"), F.sum("value").alias("total_value")).withColumn(
+        "internal", F.col("payer_cluster") == F.col("payee_cluster"))
+
+
 class _Rounds:
     """Keeps the frames of an iterative job: persisted between rounds, written
     to the reliable checkpoint folder every ``every`` rounds so that lineage

@@ -285,6 +285,13 @@ def address_clusters_job(spark, tables_dir):
     return G.address_clusters(_resolved(spark, tables_dir))
 
 
+def cluster_flows_job(spark, tables_dir):
+    """Flows between common-owner clusters: who pays whom when addresses spent
+    together count as one owner."""
+    clusters = G.address_clusters(_resolved(spark, tables_dir))
+    return G.cluster_flows(_flows(spark, tables_dir), clusters)
+
+
 def taint_reachability_job(spark, tables_dir):
     seeds = watched_outputs_job(spark, tables_dir).select(F.col("tx_hash").alias("node")).distinct()
     edges = transaction_edges_job(spark, tables_dir).select(

@@ -145,3 +145,23 @@ def test_components_of_a_long_chain(spark):
     nodes = spark.range(300).select(F.col("id").cast("string").alias("node"))
     labels = {r["label"] for r in G.connected_components(nodes, edges).collect()}
     assert labels == {"0"}
+
+
+def test_cluster_flows(spark, tables_dir):
+    resolved = duck_rows(tables_dir, reference_sql.statement("resolve_inputs"))
+    cluster = {a: cid for a, (cid, _n) in _clusters(resolved).items()}
+    flows = duck_rows(tables_dir, reference_sql.statement("address_flows"))
+    want: dict = {}
+    for a, b, v, _t in flows:
+        if a is None or b is None or v is None:
+            continue
+        key = (cluster.get(a, a), cluster.get(b, b))
+        n, total = want.get(key, (0, 0.0))
+        want[key] = (n + 1, total + v)
+    rows = J.cluster_flows_job(spark, tables_dir).collect()
+    got = {(r["payer_cluster"], r["payee_cluster"]): (r["flows"], r["total_value"]) for r in rows}
+    assert set(got) == set(want)
+    for k, (n, total) in want.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(total, rel=1e-9)
+    assert all(r["internal"] == (r["payer_cluster"] == r["payee_cluster"]) for r in rows)
