@@ -21,14 +21,12 @@ def work_dir(spark: SparkSession) -> str:
     is a fresh local folder created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerflow-"))
+    return sc.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
