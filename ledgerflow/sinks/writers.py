@@ -66,12 +66,34 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
     lines.select("line").write.mode(mode).text(path)
 
 
+def _concat(spark, fs, names: list[str], dst) -> bool:
+    """Metadata-only concatenation where the file system offers it (HDFS):
+    the first part becomes the target and the others are appended as blocks.
+    Returns False, changing nothing, where it is not supported."""
+    jvm = spark._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(n) for n in names]
+    try:
+        if not fs.hasPathCapability(dst, "fs.capability.paths.concat"):
+            return False
+    except Exception:
+        return False
+    if not fs.rename(paths[0], dst):
+        return False
+    if len(paths) > 1:
+        rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(paths) - 1)
+        for i, q in enumerate(paths[1:]):
+            rest[i] = q
+        fs.concat(dst, rest)
+    return True
+
+
 def merge_text_parts(spark, parts_dir: str, target: str) -> None:
     """Concatenate the ordered part files of ``parts_dir`` into one file ``target``.
 
     Parts are written in parallel (range-partitioned when order matters); only
     this final concatenation is sequential.  On file systems that support it
-    the concatenation is a metadata operation; elsewhere bytes are streamed.
+    (HDFS) the concatenation is a metadata operation and no byte moves;
+    elsewhere the bytes are streamed once into the target.
     """
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
@@ -81,6 +103,8 @@ def merge_text_parts(spark, parts_dir: str, target: str) -> None:
     names = sorted(
         st.getPath().toString() for st in fs.listStatus(src)
         if st.getPath().getName().startswith("part-"))
+    if names and _concat(spark, fs, names, dst):
+        return
     out = fs.create(dst, False)
     try:
         for name in names:
