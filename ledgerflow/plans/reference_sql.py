@@ -19,6 +19,8 @@ NAMES = (
     "address_activity", "utxo_as_of", "balance_history", "coin_days_destroyed",
     "tx_int_ids", "bucket_sample", "dedupe_ledger", "merge_ledger_upsert",
     "utxo_incremental_update", "balances_incremental_update",
+    "read_outputs_text", "read_input_refs_text", "read_transactions_text",
+    "read_resolved_inputs_text", "quarantine_bad_lines",
 )
 
 

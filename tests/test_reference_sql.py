@@ -10,11 +10,12 @@ import pytest
 
 from ledgerflow.plans import ledger_jobs as J
 from ledgerflow.plans import maintenance_jobs as M
+from ledgerflow.plans import text_jobs as T
 from ledgerflow.plans import reference_sql
 
 from rowcompare import same_bag
 
-TABLES = ("ledger_transactions", "ledger_outputs", "input_refs")
+TABLES = ("ledger_transactions", "ledger_outputs", "input_refs", "export_lines")
 
 JOBS = {
     "resolve_inputs": J.resolve_inputs_job,
@@ -51,6 +52,11 @@ JOBS = {
     "merge_ledger_upsert": M.merge_ledger_upsert_job,
     "utxo_incremental_update": M.utxo_incremental_update_job,
     "balances_incremental_update": M.balances_incremental_update_job,
+    "read_outputs_text": T.read_outputs_text_job,
+    "read_input_refs_text": T.read_input_refs_text_job,
+    "read_transactions_text": T.read_transactions_text_job,
+    "read_resolved_inputs_text": T.read_resolved_inputs_text_job,
+    "quarantine_bad_lines": T.quarantine_bad_lines_job,
 }
 
 
