@@ -20,7 +20,8 @@ NAMES = (
     "tx_int_ids", "bucket_sample", "dedupe_ledger", "merge_ledger_upsert",
     "utxo_incremental_update", "balances_incremental_update",
     "read_outputs_text", "read_input_refs_text", "read_transactions_text",
-    "read_resolved_inputs_text", "quarantine_bad_lines",
+    "read_resolved_inputs_text", "quarantine_bad_lines", "pubkey_reuse",
+    "partition_ledger_by_day", "export_ledger_text", "compact_part_files",
 )
 
 

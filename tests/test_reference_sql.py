@@ -15,7 +15,7 @@ from ledgerflow.plans import reference_sql
 
 from rowcompare import same_bag
 
-TABLES = ("ledger_transactions", "ledger_outputs", "input_refs", "export_lines")
+TABLES = ("ledger_transactions", "ledger_outputs", "input_refs", "export_lines", "pubkeys")
 
 JOBS = {
     "resolve_inputs": J.resolve_inputs_job,
@@ -57,6 +57,10 @@ JOBS = {
     "read_transactions_text": T.read_transactions_text_job,
     "read_resolved_inputs_text": T.read_resolved_inputs_text_job,
     "quarantine_bad_lines": T.quarantine_bad_lines_job,
+    "pubkey_reuse": J.pubkey_reuse_job,
+    "partition_ledger_by_day": M.partition_ledger_by_day_job,
+    "export_ledger_text": T.export_ledger_text_job,
+    "compact_part_files": T.compact_part_files_job,
 }
 
 
