@@ -61,6 +61,7 @@ JOBS = {
     "partition_ledger_by_day": M.partition_ledger_by_day_job,
     "export_ledger_text": T.export_ledger_text_job,
     "compact_part_files": T.compact_part_files_job,
+    "export_flows_text": T.export_flows_text_job,
 }
 
 
