@@ -262,3 +262,19 @@ def approx_value_quantiles(outputs: DataFrame, transactions: DataFrame,
     q = F.percentile_approx("output_value", [0.5, 0.9, 0.99], accuracy)
     return o.groupBy("day").agg(q.alias("q")).select(
         "day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def daily_new_addresses(outputs: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Addresses first paid on each UTC day: the growth of the address base.
+
+    An address is first paid on the UTC day of the earliest block time among
+    the transactions that pay it (outputs without a transaction row, or with a
+    NULL address, do not count).  Both steps are groupings with partial
+    aggregation, so an address paid by a large share of all outputs costs one
+    row per map task.
+    """
+    first = outputs.filter(F.col("output_address").isNotNull()).select("tx_hash", "output_address").join(
+        _first_seen(transactions).select("tx_hash", "first_ts"), "tx_hash").groupBy("output_address").agg(
+        F.min("first_ts").alias("first_ts"))
+    return first.groupBy(utc_day(F.col("first_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("new_addresses"))

@@ -187,6 +187,10 @@ def tx_shape_histogram_job(spark, tables_dir):
     return A.tx_shape_histogram(_tx(spark, tables_dir))
 
 
+def daily_new_addresses_job(spark, tables_dir):
+    return A.daily_new_addresses(_outs(spark, tables_dir), _tx(spark, tables_dir))
+
+
 def address_activity_job(spark, tables_dir):
     return A.address_activity(_outs(spark, tables_dir), _refs(spark, tables_dir), _tx(spark, tables_dir))
 

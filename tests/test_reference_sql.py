@@ -62,6 +62,7 @@ JOBS = {
     "export_ledger_text": T.export_ledger_text_job,
     "compact_part_files": T.compact_part_files_job,
     "export_flows_text": T.export_flows_text_job,
+    "daily_new_addresses": J.daily_new_addresses_job,
 }
 
 
