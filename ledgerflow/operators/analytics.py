@@ -278,3 +278,18 @@ def daily_new_addresses(outputs: DataFrame, transactions: DataFrame) -> DataFram
         F.min("first_ts").alias("first_ts"))
     return first.groupBy(utc_day(F.col("first_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_addresses"))
+
+
+def utxo_age_profile(outputs: DataFrame, refs: DataFrame, transactions: DataFrame, at: Column) -> DataFrame:
+    """Unspent value by how long it has rested at ``at``, in whole days.
+
+    The unspent set is the distinct outputs of transactions with a row that no
+    loaded input references; an output's age runs from the earliest block
+    time of its transaction.  One row per whole-day age with the number of
+    outputs and their total value.
+    """
+    born = _first_seen(transactions).select("tx_hash", "first_ts")
+    unspent = _match(outputs.distinct().join(born, "tx_hash"), _spend_keys(refs), "left_anti")
+    age = F.floor((F.unix_micros(at) - F.unix_micros(F.col("first_ts"))) / F.lit(86_400_000_000)).cast("long")
+    return unspent.groupBy(age.alias("age_days")).agg(
+        F.count(F.lit(1)).alias("outputs"), F.sum("output_value").cast("long").alias("value"))

@@ -208,6 +208,15 @@ def utxo_as_of_job(spark, tables_dir):
                         ts_lit(AS_OF))
 
 
+def utxo_age_profile_job(spark, tables_dir):
+    """Unspent value by age in whole days at the latest block time of the
+    loaded transactions (one scalar read first, then one grouped job)."""
+    tx = _tx(spark, tables_dir)
+    latest = tx.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    return A.utxo_age_profile(_outs(spark, tables_dir), _refs(spark, tables_dir), tx,
+                              F.timestamp_micros(F.lit(latest)))
+
+
 def balance_history_job(spark, tables_dir):
     return A.balance_history(_outs(spark, tables_dir), _refs(spark, tables_dir), _tx(spark, tables_dir))
 

@@ -63,6 +63,7 @@ JOBS = {
     "compact_part_files": T.compact_part_files_job,
     "export_flows_text": T.export_flows_text_job,
     "daily_new_addresses": J.daily_new_addresses_job,
+    "utxo_age_profile": J.utxo_age_profile_job,
 }
 
 
