@@ -293,3 +293,16 @@ def utxo_age_profile(outputs: DataFrame, refs: DataFrame, transactions: DataFram
     age = F.floor((F.unix_micros(at) - F.unix_micros(F.col("first_ts"))) / F.lit(86_400_000_000)).cast("long")
     return unspent.groupBy(age.alias("age_days")).agg(
         F.count(F.lit(1)).alias("outputs"), F.sum("output_value").cast("long").alias("value"))
+
+
+def change_outputs(outputs: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Outputs paid back to one of their own transaction's input addresses.
+
+    Such an output is most likely change returned to the payer rather than a
+    payment.  A semi-join on ``(tx_hash, address)``: distinct output rows whose
+    address is among the resolved input addresses of the same transaction.
+    """
+    payers = resolved.filter(F.col("input_address").isNotNull()).select(
+        "tx_hash", F.col("input_address").alias("output_address")).distinct()
+    return outputs.filter(F.col("output_address").isNotNull()).distinct().join(
+        payers, ["tx_hash", "output_address"], "left_semi").select(*OUTPUT_COLS)

@@ -106,6 +106,10 @@ def self_payments_job(spark, tables_dir):
     return A.self_payments(_flows(spark, tables_dir))
 
 
+def change_outputs_job(spark, tables_dir):
+    return A.change_outputs(_outs(spark, tables_dir), _resolved(spark, tables_dir))
+
+
 def largest_transactions_job(spark, tables_dir):
     return A.largest_transactions(_tx(spark, tables_dir))
 

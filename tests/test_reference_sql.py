@@ -64,6 +64,7 @@ JOBS = {
     "export_flows_text": T.export_flows_text_job,
     "daily_new_addresses": J.daily_new_addresses_job,
     "utxo_age_profile": J.utxo_age_profile_job,
+    "change_outputs": J.change_outputs_job,
 }
 
 
