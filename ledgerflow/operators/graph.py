@@ -21,38 +21,41 @@ from ledgerflow.session import cut_lineage
 DAMPING = 0.85
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src"), F.col("dst")).filter(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component: ``node, label``.
 
-    Min-label propagation with shortcutting: each round every node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label.  Labels never leave a component and the minimum never changes, so
-    the fixpoint labels each component with its minimum.
+    Alternating star contraction.  Edges point from a node to a smaller one.
+    The large-star step moves every larger neighbour of a node over to the
+    node's smallest neighbour; the small-star step does so with the smaller
+    ones.  Paths halve in each round, so long chains take few rounds, and in
+    the end every node points straight at the smallest of its component.
+    Nodes without edges label themselves; NULL nodes and ends are left out.
     """
-    e = cut_lineage(_undirected(edges))
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    rounds = _Rounds(every=2)
+    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
+    links = cut_lineage(links.filter(edges["src"].isNotNull() & edges["dst"].isNotNull() & (F.col("node") != F.col("label"))).distinct())
+    before = None
     while True:
-        cand = e.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.min("label").alias("cand"))
-        step = labels.join(cand, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        step = step.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        step = rounds.keep(step.join(labels.withColumnRenamed("label", "old"), "node").select(
-            "node", "label", (F.col("label") != F.col("old")).alias("moved")))
-        moved = step.filter("moved").isEmpty() is False
-        labels = step.drop("moved")
-        if not moved:
-            out = cut_lineage(labels)
-            rounds.release()
-            return out
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if now == before or now[0] == 0:
+            break
+        before = now
+        links = cut_lineage(_small_star(_large_star(links)))
+    known = nodes.select("node").filter(F.col("node").isNotNull()).distinct()
+    return known.join(links, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    ends = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+    low = ends.groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("low"))
+    larger = links.select(F.col("node").alias("larger"), F.col("label").alias("node"))
+    return larger.join(low, "node").select(F.col("larger").alias("node"), F.col("low").alias("label")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    low = links.groupBy("node").agg(F.min("label").alias("low"))
+    moved = links.join(low, "node").filter(F.col("label") != F.col("low")).select(
+        F.col("label").alias("node"), F.col("low").alias("label"))
+    return low.select("node", F.col("low").alias("label")).unionByName(moved).distinct()
 
 
 def address_clusters(resolved: DataFrame) -> DataFrame:
