@@ -5,13 +5,12 @@ digests.  An invertible Bloom lookup sketch adds every digest to one cell of
 each of three small tables; a cell keeps the count, the XOR and the sum of its
 digests.  Subtracting two sketches cell by cell cancels all shared digests.  A
 cell left with a single digest shows it, since XOR and sum then agree; taking
-that digest out of its other cells uncovers more, until nothing is left.  If
+that digest out of its other cells uncovers more, until nothing is left.  Where
 cells remain that hold several digests each, the sketch was too small for the
-difference, and the next one is twice as large.
+difference, and that pair of texts is compared again with one twice as large.
 
-Digests of long texts are first dealt into blocks of a few each, with a sketch
-per block, so that the work grows in proportion to the text.  Everything is a
-projection in Spark's own functions.
+Cells are rows here.  All rows of a pair of texts lie in one partition, so after
+a first shuffle of the digests every step is an aggregation inside tasks.
 
 * NULL text counts as the empty text, which has no paragraphs.
 * A paragraph that occurs several times counts once.
@@ -19,18 +18,21 @@ projection in Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.expressions import let
+from ledgerflow.llm.groups import stored
 
 DIGEST_BITS = 52
 PARAGRAPH = r"[^\n]{1,100}[^\n.!?]*[.!?]*"
-TABLES, SLOTS = 3, 8  # a sketch of the first size has TABLES * SLOTS cells
-SLOT_BITS = 11
-BLOCK_DIGESTS = 10
-GROWTHS = 7
+TABLES = 3
+PEELINGS = 8
+FINGERPRINT_SLOTS = 4
 ROWS_PER_BUCKET = 256
+CELL, SINGLE, FOUND = 0, 1, 2  # what a row of a sketch stands for
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -39,112 +41,98 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p).bitwiseAND(F.lit(2**DIGEST_BITS - 1))))
 
 
-def _shift(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", value, bits)
-
-
-def _cells(growth: Column) -> Column:
-    """Which digests belong to each cell: those whose bits from ``shift`` on, under ``mask``, equal ``slot``."""
-    slots = F.call_function("shiftleft", F.lit(SLOTS), growth)
-    return F.transform(F.sequence(F.lit(0), slots * TABLES - 1), lambda j: F.struct(
-        (F.floor(j / slots) * SLOT_BITS).cast("int").alias("shift"), (slots - 1).cast("long").alias("mask"),
-        (j % slots).cast("long").alias("slot")))
+def fingerprint(text: Column, digests: Column) -> Column:
+    """A text's fingerprint: a hash of the whole text and, per cell of one sketch of fixed size, the XOR."""
+    mask = FINGERPRINT_SLOTS - 1
+    cells = let(digests, lambda all_: F.array(*[
+        F.aggregate(F.filter(all_, lambda d: F.shiftright(d, 8 * t).bitwiseAND(F.lit(mask)) == slot),
+                    F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d))
+        for t in range(TABLES) for slot in range(FINGERPRINT_SLOTS)]))
+    return F.concat_ws(":", F.lower(F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))), F.base64(F.unhex(F.array_join(
+        F.transform(cells, lambda x: F.lpad(F.hex(x), 14, "0")), ""))))
 
 
-def _belongs(digest: Column, cell: Column) -> Column:
-    return _shift(digest, cell["shift"]).bitwiseAND(cell["mask"]) == cell["slot"]
+def _row(kind: int | Column, at: Column, n: Column, x: Column, s: Column) -> Column:
+    kind = F.lit(kind) if isinstance(kind, int) else kind
+    return F.struct(kind.alias("kind"), at.cast("long").alias("at"), n.cast("long").alias("n"), x.alias("x"), s.alias("s"))
 
 
-def _cell(n: Column, x: Column, s: Column) -> Column:
-    return F.struct(n.cast("long").alias("n"), x.alias("x"), s.alias("s"))
+def _in_tables(growth: int, x: Column, n: Column) -> list[Column]:
+    """Rows that add ``n`` times the digest ``x`` to its cell in each table."""
+    return [_row(CELL, F.pmod(F.xxhash64(x, F.lit(TABLES * growth + t)), F.col("slots")) + t * F.col("slots"), n, x, n * x)
+            for t in range(TABLES)]
 
 
-def _total(values: Column, of) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, v: a + of(v))
+def _added_up(rows: DataFrame) -> DataFrame:
+    """One row per cell, with empty cells left out; rows of found digests stay as they are."""
+    held = rows.groupBy("pair", "slots", "kind", "at").agg(
+        F.sum("n").alias("n"), F.expr("bit_xor(x)").alias("x"), F.sum("s").alias("s"))
+    return held.filter((F.col("kind") != CELL) | (F.col("n") != 0) | (F.col("x") != 0))
 
 
-def _xor(values: Column, of) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, v: a.bitwiseXOR(of(v)))
+def _spread(rows: DataFrame, made: Column) -> DataFrame:
+    return rows.select("pair", "slots", F.inline(made))
 
 
-def sketch(digests: Column, cells: Column) -> Column:
-    """``array<struct<n, x, s>>``: count, XOR and sum of the digests in each cell."""
-    return F.transform(cells, lambda c: let(F.filter(digests, lambda d: _belongs(d, c)), lambda own: _cell(
-        F.size(own), _xor(own, lambda d: d), _total(own, lambda d: d))))
+def subtracted(pairs: DataFrame, growth: int) -> DataFrame:
+    """Cells of the difference of two sketches for every pair of digest arrays ``a`` and ``b``."""
+    slots = F.ceil((F.size("a") + F.size("b")) * 0.6 + 3) * 2**growth
+    signed = pairs.select("pair", slots.cast("long").alias("slots"), F.explode(F.concat(
+        F.transform("a", lambda d: F.struct(d.alias("x"), F.lit(1).cast("long").alias("n"))),
+        F.transform("b", lambda d: F.struct(d.alias("x"), F.lit(-1).cast("long").alias("n"))))).alias("d"))
+    return _added_up(_spread(signed, F.array(*_in_tables(growth, F.col("d.x"), F.col("d.n")))))
 
 
-def subtract(a: Column, b: Column) -> Column:
-    """Cells of the difference of two sketches of one size."""
-    return F.zip_with(a, b, lambda a, b: _cell(a["n"] - b["n"], a["x"].bitwiseXOR(b["x"]), a["s"] - b["s"]))
+def peeled(cells: DataFrame, growth: int) -> DataFrame:
+    """Take out digests that lie alone in a cell, again and again.
 
+    Rows of kind ``FOUND`` hold the digests of the difference, with ``n`` 1 for
+    one of the first text and -1 for one of the second.  Rows of kind ``CELL``
+    are left only where the sketch was too small.
+    """
+    same = _row(F.col("kind"), F.col("at"), F.col("n"), F.col("x"), F.col("s"))
+    alone = (F.col("kind") == CELL) & (F.abs("n") == 1) & (F.col("s") == F.col("n") * F.col("x"))
+    for _ in range(PEELINGS):
+        shown = _spread(cells, F.when(alone, F.array(same, _row(SINGLE, F.col("x"), F.col("n"), F.col("x"), F.col("s")))).otherwise(F.array(same)))
+        # A digest may lie alone in several cells, and is taken out once.
+        once = shown.groupBy("pair", "slots", "kind", "at").agg(F.max("n").alias("n"), F.max("x").alias("x"), F.max("s").alias("s"))
+        found = _row(FOUND, F.col("x"), F.col("n"), F.col("x"), F.col("s"))
+        cells = _added_up(_spread(once, F.when(F.col("kind") == SINGLE, F.array(
+            *_in_tables(growth, F.col("x"), -F.col("n")), found)).otherwise(F.array(same))))
+    return cells
+
+
+def _for_all(pairs: DataFrame, summary: Column) -> DataFrame:
+    """``pair`` and a summary of its ``FOUND`` rows, with ever larger sketches for pairs that fail."""
+    done, growth, open_ = None, 0, pairs
+    while True:
+        rows = peeled(subtracted(open_.repartition("pair"), growth), growth)
+        result = stored(rows.groupBy("pair").agg(
+            F.max(F.col("kind") == CELL).alias("failed"), summary.alias("found")), "peeled")
+        good = result.filter("not failed").select("pair", "found")
+        done = good if done is None else done.unionByName(good)
+        failed = result.filter("failed").select("pair")
+        if failed.isEmpty():
+            return done
+        open_, growth = pairs.join(failed, "pair", "left_semi"), growth + 1
+
+
+def differing_digests(pairs: DataFrame) -> DataFrame:
+    """For ``pair, a, b``: ``pair, found array<struct<x, n>>``, every digest that only one of two arrays holds.
+
+    ``n`` is 1 for a digest of ``a`` and -1 for one of ``b``.  Pairs without any are left out.
+    """
+    return _for_all(pairs, F.collect_list(F.when(F.col("kind") == FOUND, F.struct("x", "n"))))
 
-def peel(difference: Column, cells: Column) -> Column:
-    """``array<struct<x, n>>`` of the digests in a difference, or NULL when it holds too many.
 
-    ``n`` is 1 for a digest of the first sketch only, -1 for one of the second only.
-    """
-    state = lambda rest, found, over: F.struct(rest.alias("rest"), found.alias("found"), over.alias("over"))
-
-    def taken_out(rest: Column, pure: Column) -> Column:
-        return F.zip_with(rest, cells, lambda r, c: let(F.filter(pure, lambda p: _belongs(p["x"], c)), lambda own: _cell(
-            r["n"] - _total(own, lambda p: p["n"]), r["x"].bitwiseXOR(_xor(own, lambda p: p["x"])),
-            r["s"] - _total(own, lambda p: p["n"] * p["x"]))))
-
-    def step(now: Column, _: Column) -> Column:
-        single = F.filter(now["rest"], lambda r: (F.abs(r["n"]) == 1) & (r["s"] == r["n"] * r["x"]))
-        pure = F.array_distinct(F.transform(single, lambda r: F.struct(r["x"].alias("x"), r["n"].alias("n"))))
-        return F.when(now["over"], now).otherwise(let(pure, lambda p: F.when(
-            F.size(p) == 0, state(now["rest"], now["found"], F.lit(True))).otherwise(
-            state(taken_out(now["rest"], p), F.concat(now["found"], p), F.lit(False)))))
-
-    none = F.lit(None).cast("array<struct<x:bigint,n:bigint>>")
-    # Each step but the last finds a digest, and no more can be found than there are cells.
-    end = F.aggregate(F.sequence(F.lit(0), F.size(difference)),
-                      state(difference, F.array().cast("array<struct<x:bigint,n:bigint>>"), F.lit(False)), step)
-    return let(end, lambda e: F.when(F.forall(e["rest"], lambda r: (r["n"] == 0) & (r["x"] == 0)), e["found"]).otherwise(none))
-
-
-def _block_difference(a: Column, b: Column) -> Column:
-    """Digests on which two blocks differ: sketch, subtract, peel, and again at twice the size on failure."""
-    none = F.lit(None).cast("array<struct<x:bigint,n:bigint>>")
-    attempt = lambda growth: let(_cells(growth), lambda cells: peel(subtract(sketch(a, cells), sketch(b, cells)), cells))
-    found = F.aggregate(F.sequence(F.lit(0), F.lit(GROWTHS)), none,
-                        lambda done, growth: F.when(done.isNotNull(), done).otherwise(attempt(growth)))
-    # Digests that share all slot bits never part, at any size; those are compared outright.
-    return F.coalesce(found, F.concat(
-        F.transform(F.array_except(a, b), lambda d: F.struct(d.alias("x"), F.lit(1).cast("long").alias("n"))),
-        F.transform(F.array_except(b, a), lambda d: F.struct(d.alias("x"), F.lit(-1).cast("long").alias("n")))))
-
-
-def differing_digests(a: Column, b: Column) -> Column:
-    """``array<struct<x, n>>``: every digest that only one of two digest arrays holds, and which (1 or -1)."""
-    bits = F.ceil(F.log2(F.greatest(F.lit(1.0), (F.size(a) + F.size(b)) / F.lit(float(BLOCK_DIGESTS))))).cast("int")
-
-    def dealt(of: Column, first_bit: int, width: Column, then) -> Column:
-        count = F.call_function("shiftleft", F.lit(1), width)
-        own = lambda digests, i: F.filter(digests, lambda d: _shift(d, F.lit(first_bit)).bitwiseAND(
-            (count - 1).cast("long")) == i.cast("long"))
-        return F.flatten(F.transform(F.sequence(F.lit(0), count - 1), lambda i: let(F.struct(
-            own(of["a"], i).alias("a"), own(of["b"], i).alias("b"), of["bits"].alias("bits")), then)))
-
-    top = TABLES * SLOT_BITS
-    return let(F.struct(a.alias("a"), b.alias("b"), bits.alias("bits")), lambda all_: dealt(
-        all_, top, F.floor(all_["bits"] / 2).cast("int"), lambda group: dealt(
-            group, top + 9, F.ceil(group["bits"] / 2).cast("int"), lambda block: _block_difference(block["a"], block["b"]))))
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs as a part of all paragraphs of two digest arrays; 1 when neither has any."""
-    return let(F.size(differing_digests(a, b)), lambda apart: let(
-        (F.size(a) + F.size(b) - apart) / 2, lambda shared: F.when(apart == 0, F.lit(1.0)).otherwise(
-            shared / (shared + apart))))
+def count_differing(pairs: DataFrame) -> DataFrame:
+    """For ``pair, a, b``: ``pair, found``, the number of digests that only one of two arrays holds, if any."""
+    return _for_all(pairs, F.count(F.when(F.col("kind") == FOUND, F.lit(1))))
 
 
-def fingerprint(text: Column, digests: Column) -> Column:
-    """A text's fingerprint: a hash of the whole text and, per cell of the smallest sketch, the XOR in hex."""
-    cells = sketch(digests, _cells(F.lit(0)))
-    return F.concat_ws(":", F.lower(F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))), F.base64(F.unhex(F.array_join(
-        F.transform(cells, lambda c: F.lpad(F.hex(c["x"]), 14, "0")), ""))))
+def likeness(held: Column, apart: Column) -> Column:
+    """Shared paragraphs as a part of all, given the paragraphs of both texts and those that only one holds."""
+    return F.when(F.coalesce(apart, F.lit(0)) == 0, F.lit(1.0)).otherwise((held - apart) / (held + apart))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

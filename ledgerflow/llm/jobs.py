@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import (chat, embeddings, fingerprints, language, licenses, mixing, near_duplicates, pieces, quality,
                             toxicity, training)
+from ledgerflow.llm.groups import stored
 from ledgerflow.session import table
 
 #: Target shares of the training mix; all other sources share the rest.
@@ -37,17 +38,28 @@ def fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = fingerprints.with_next_text(table(spark, tables_dir, "documents"))
     n = F.length("text")
     tail = F.floor(n / 2).cast("int")
-    rows = rows.select("id", "text", n.cast("long").alias("n_chars"), F.concat(
-        F.substr("text", F.lit(1), n - tail), F.substr(F.coalesce("next_text", F.lit("")), F.lit(1), tail)).alias("edited"),
-        fingerprints.paragraph_digests(F.col("text")).alias("own"),
-        fingerprints.paragraph_digests(F.col("next_text")).alias("next"))
-    rows = rows.withColumn("changed", fingerprints.paragraph_digests(F.col("edited")))
-    return rows.select(
-        F.col("id").alias("doc_id"), "n_chars", _digest(F.col("edited")).alias("edited_sha256"),
+    edited = F.concat(F.substr("text", F.lit(1), n - tail), F.substr(F.coalesce("next_text", F.lit("")), F.lit(1), tail))
+    rows = rows.select("id", "text", n.cast("long").alias("n_chars"), edited.alias("edited"), "next_text")
+    rows = rows.select("*", fingerprints.paragraph_digests(F.col("text")).alias("own"),
+                       fingerprints.paragraph_digests(F.col("edited")).alias("changed"),
+                       fingerprints.paragraph_digests(F.col("next_text")).alias("next"))
+    # The row number is fixed by storing it, so that results can be joined back by it.
+    rows = stored(rows.select(
+        F.monotonically_increasing_id().alias("row"), F.col("id").alias("doc_id"), "n_chars",
+        _digest(F.col("edited")).alias("edited_sha256"),
         fingerprints.fingerprint(F.col("text"), F.col("own")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited"), F.col("changed")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+        "own", "changed", "next"), "fingerprints")
+    pairs = rows.select(F.inline(F.array(
+        F.struct((2 * F.col("row")).alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
+        F.struct((2 * F.col("row") + 1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))))
+    apart = fingerprints.count_differing(pairs).groupBy(F.floor(F.col("pair") / 2).alias("row")).agg(
+        F.sum(F.when(F.col("pair") % 2 == 0, F.col("found"))).alias("edited_apart"),
+        F.sum(F.when(F.col("pair") % 2 == 1, F.col("found"))).alias("next_apart"))
+    return rows.join(apart, "row", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.size("own") + F.size("changed"), F.col("edited_apart")).alias("near_edited"),
+        fingerprints.likeness(F.size("own") + F.size("next"), F.col("next_apart")).alias("near_next"))
 
 
 def license_job(spark: SparkSession, tables_dir: str) -> DataFrame:
