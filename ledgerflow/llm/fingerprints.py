@@ -29,7 +29,7 @@ from ledgerflow.llm.groups import stored
 DIGEST_BITS = 52
 PARAGRAPH = r"[^\n]{1,100}[^\n.!?]*[.!?]*"
 TABLES = 3
-PEELINGS = 8
+PEELINGS = 4  # most sketches are empty by then; the others are repeated at twice the size
 FINGERPRINT_SLOTS = 4
 ROWS_PER_BUCKET = 256
 CELL, SINGLE, FOUND = 0, 1, 2  # what a row of a sketch stands for
@@ -76,7 +76,7 @@ def _spread(rows: DataFrame, made: Column) -> DataFrame:
 
 def subtracted(pairs: DataFrame, growth: int) -> DataFrame:
     """Cells of the difference of two sketches for every pair of digest arrays ``a`` and ``b``."""
-    slots = F.ceil((F.size("a") + F.size("b")) * 0.6 + 3) * 2**growth
+    slots = F.ceil((F.size("a") + F.size("b")) * 0.8 + 3) * 2**growth
     signed = pairs.select("pair", slots.cast("long").alias("slots"), F.explode(F.concat(
         F.transform("a", lambda d: F.struct(d.alias("x"), F.lit(1).cast("long").alias("n"))),
         F.transform("b", lambda d: F.struct(d.alias("x"), F.lit(-1).cast("long").alias("n"))))).alias("d"))

@@ -29,6 +29,7 @@ from ledgerflow.llm.words import Words, code_points, slices
 
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
+RUN_CHARS = 1_000_000  # encoded at a time; the symbol arrays take about 200 bytes a character
 EMPTY = -1
 SLOT_MASK = 2**20 - 1
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -247,7 +248,7 @@ class PieceCoder:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             model = _model(shipped.value)
-            parts = [model.encode(run) for run in slices(texts.to_pylist())]
+            parts = [model.encode(run) for run in slices(texts.to_pylist(), RUN_CHARS)]
             ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int32)
             counts = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
