@@ -76,7 +76,7 @@ def _spread(rows: DataFrame, made: Column) -> DataFrame:
 
 def subtracted(pairs: DataFrame, growth: int) -> DataFrame:
     """Cells of the difference of two sketches for every pair of digest arrays ``a`` and ``b``."""
-    slots = F.ceil((F.size("a") + F.size("b")) * 0.8 + 3) * 2**growth
+    slots = F.ceil((F.size("a") + F.size("b")) * 1.3 + 3) * 2**growth
     signed = pairs.select("pair", slots.cast("long").alias("slots"), F.explode(F.concat(
         F.transform("a", lambda d: F.struct(d.alias("x"), F.lit(1).cast("long").alias("n"))),
         F.transform("b", lambda d: F.struct(d.alias("x"), F.lit(-1).cast("long").alias("n"))))).alias("d"))
@@ -148,22 +148,24 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bucket = F.floor((F.col("id") - F.lit(low or 0)) / F.lit(width)).cast("long")
     # Rows without an id are spread over buckets of their own.
     rows = rows.withColumn("bucket", F.coalesce(bucket, -1 - F.pmod(F.xxhash64("text"), F.lit(1024))))
-    firsts = rows.filter(F.col("id").isNotNull()).groupBy("bucket").agg(F.min("id").alias("id"))
-    heads = rows.join(_with_previous(firsts), ["bucket", "id"]).groupBy(F.col("previous").alias("bucket")).agg(
-        F.min("text").alias("head"))
     order = Window.partitionBy("bucket").orderBy("id", "text")
+    # The bucket's first row is found after the shuffle that orders the bucket, so texts move once.
+    firsts = rows.withColumn("place", F.row_number().over(order)).filter("place = 1 and id is not null")
+    ring = _with_previous(rows.filter(F.col("id").isNotNull()).select("bucket").distinct())
+    heads = firsts.select("bucket", F.col("text").alias("head")).join(ring, "bucket").select(
+        F.col("previous").alias("bucket"), "head")
     rows = rows.withColumn("following", F.lead(F.struct("text")).over(order)).join(heads, "bucket", "left")
     return rows.select("id", "text", F.when(F.col("id").isNotNull(), F.coalesce(
         F.when(F.col("following").isNotNull(), F.col("following.text")), "head")).alias("next_text"))
 
 
-def _with_previous(firsts: DataFrame, together: int = 4096) -> DataFrame:
+def _with_previous(buckets: DataFrame, together: int = 4096) -> DataFrame:
     """Add the bucket before each bucket, in a ring; buckets are ordered in groups, then the groups."""
-    grouped = firsts.withColumn("group", F.floor(F.col("bucket") / together))
+    grouped = buckets.withColumn("group", F.floor(F.col("bucket") / together))
     ends = grouped.groupBy("group").agg(F.max("bucket").alias("end"))
     ring = Window.orderBy("group")
     ends = ends.select("group", F.coalesce(F.lag("end").over(ring), F.max("end").over(
         ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("end"))
     inside = F.lag("bucket").over(Window.partitionBy("group").orderBy("bucket"))
     return grouped.withColumn("inside", inside).join(ends, "group").select(
-        "bucket", "id", F.coalesce("inside", "end").alias("previous"))
+        "bucket", F.coalesce("inside", "end").alias("previous"))

@@ -49,7 +49,8 @@ def fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _digest(F.col("edited")).alias("edited_sha256"),
         fingerprints.fingerprint(F.col("text"), F.col("own")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited"), F.col("changed")).alias("edited_fingerprint"),
-        "own", "changed", "next"), "fingerprints")
+        "own", "changed", "next", (F.size("own") + F.size("changed")).alias("edited_held"),
+        (F.size("own") + F.size("next")).alias("next_held")), "fingerprints")
     pairs = rows.select(F.inline(F.array(
         F.struct((2 * F.col("row")).alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")),
         F.struct((2 * F.col("row") + 1).alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))))
@@ -58,8 +59,8 @@ def fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("pair") % 2 == 1, F.col("found"))).alias("next_apart"))
     return rows.join(apart, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness(F.size("own") + F.size("changed"), F.col("edited_apart")).alias("near_edited"),
-        fingerprints.likeness(F.size("own") + F.size("next"), F.col("next_apart")).alias("near_next"))
+        fingerprints.likeness(F.col("edited_held"), F.col("edited_apart")).alias("near_edited"),
+        fingerprints.likeness(F.col("next_held"), F.col("next_apart")).alias("near_next"))
 
 
 def license_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,6 +231,12 @@ def take_runs(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.n
     return values[shift + np.arange(total)]
 
 
+def _parts(rows: pa.Array, size: int) -> list[pa.Array]:
+    """A batch in parts of about ``RUN_CHARS`` bytes, so that few of its rows are unpacked at a time."""
+    step = max(1, len(rows) * RUN_CHARS // max(1, size))
+    return [rows.slice(i, step) for i in range(0, len(rows), step)]
+
+
 @lru_cache(maxsize=4)
 def _model(raw: bytes) -> PieceModel:
     return PieceModel(raw)
@@ -247,18 +253,21 @@ class PieceCoder:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            model = _model(shipped.value)
-            parts = [model.encode(run) for run in slices(texts.to_pylist(), RUN_CHARS)]
-            ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int32)
-            counts = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
+            model, parts = _model(shipped.value), []
+            for part in _parts(texts, texts.nbytes):
+                for run in slices(part.to_pylist(), RUN_CHARS):
+                    ids, counts = model.encode(run)
+                    parts.append(pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32())))
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            counts = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            return pa.array(_model(shipped.value).decode(flat, counts), pa.string())
+            model, parts = _model(shipped.value), []
+            for part in _parts(ids, ids.nbytes):
+                counts = np.nan_to_num(part.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+                parts.append(pa.array(model.decode(part.flatten().to_numpy(zero_copy_only=False), counts), pa.string()))
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
         self._encode, self._decode = encode, decode
 
