@@ -31,8 +31,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the end every node points straight at the smallest of its component.
     Nodes without edges label themselves; NULL nodes and ends are left out.
     """
-    links = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
-    links = cut_lineage(links.filter(edges["src"].isNotNull() & edges["dst"].isNotNull() & (F.col("node") != F.col("label"))).distinct())
+    apart = edges.filter(F.col("src") != F.col("dst"))  # leaves out NULL ends too
+    links = cut_lineage(apart.select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label")).distinct())
     before = None
     while True:
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
@@ -45,17 +46,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    ends = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
-    low = ends.groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("low"))
-    larger = links.select(F.col("node").alias("larger"), F.col("label").alias("node"))
-    return larger.join(low, "node").select(F.col("larger").alias("node"), F.col("low").alias("label")).distinct()
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("node").alias("end"), F.col("label").alias("other")),
+        F.struct(F.col("label").alias("end"), F.col("node").alias("other")))))
+    low = ends.groupBy("end").agg(F.min("other").alias("other")).select("end", F.least("end", "other").alias("low"))
+    return links.join(low, F.col("label") == F.col("end")).select(
+        F.col("node").alias("from"), F.col("low").alias("to")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    low = links.groupBy("node").agg(F.min("label").alias("low"))
-    moved = links.join(low, "node").filter(F.col("label") != F.col("low")).select(
-        F.col("label").alias("node"), F.col("low").alias("label"))
-    return low.select("node", F.col("low").alias("label")).unionByName(moved).distinct()
+    low = links.groupBy(F.col("from").alias("start")).agg(F.min("to").alias("low"))
+    # Each link gives its end the smallest end beside it, and its start that same one.
+    return links.join(low, F.col("from") == F.col("start")).select(F.inline(F.array(
+        F.struct(F.col("start").alias("node"), F.col("low").alias("label")),
+        F.struct(F.col("to").alias("node"), F.col("low").alias("label"))))).filter("node != label").distinct()
 
 
 def address_clusters(resolved: DataFrame) -> DataFrame:
@@ -187,8 +191,7 @@ def longest_path_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5) -> DataFrame:
     """Damped PageRank over distinct directed edges ``src, dst``; scores sum to 1.
 
     Power iteration; dangling nodes spread their score evenly.  One action per
@@ -207,7 +210,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
     rounds = _Rounds(every=4)
     rank = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
     dangling = rank.filter(F.col("out") == 0).count() / n
-    for _ in range(max_rounds):
+    while True:
         contrib = rank.filter(F.col("out") > 0).join(e, rank["node"] == e["src"]).groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("score") / F.col("out")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -20,7 +20,7 @@ from ledgerflow.operators import analytics as A
 from ledgerflow.operators import graph as G
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators.sketches import heavy_hitters
-from ledgerflow.session import broadcast_if_small, new_folder, table
+from ledgerflow.session import new_folder, table
 
 # The one-day period of the period jobs, UTC, half-open.
 PERIOD_START = "2013-10-25T00:00:00"
@@ -119,10 +119,15 @@ def dust_outputs_job(spark, tables_dir):
 
 
 def flows_in_period_job(spark, tables_dir):
-    """Flows (computed from the whole tables) of transactions with an input in the day."""
-    refs = L.in_period(_refs(spark, tables_dir), ts_lit(PERIOD_START), ts_lit(PERIOD_END))
-    return _flows(spark, tables_dir).join(refs.select("tx_hash").distinct(), "tx_hash", "left_semi").select(
-        *L.FLOW_COLS)
+    """Flows of transactions with an input in the day.
+
+    Flows never cross transactions, so only the day's transactions are resolved
+    (against all outputs) and split.
+    """
+    refs, outs = _refs(spark, tables_dir), _outs(spark, tables_dir)
+    day = L.in_period(refs, ts_lit(PERIOD_START), ts_lit(PERIOD_END)).select("tx_hash").distinct()
+    resolved = L.resolve_inputs(refs.join(day, "tx_hash", "left_semi"), outs)
+    return L.address_flows(resolved, outs.join(day, "tx_hash", "left_semi")).select(*L.FLOW_COLS)
 
 
 def double_spends_job(spark, tables_dir):
@@ -279,14 +284,14 @@ def _stripped(c):
 
 
 def watched_outputs_job(spark, tables_dir):
-    texts = broadcast_if_small(watched_address_texts(table(spark, tables_dir, "watch_addresses")))
+    texts = watched_address_texts(table(spark, tables_dir, "watch_addresses"))
     o = _outs(spark, tables_dir)
     return o.join(texts, _stripped(o["output_address"]) == texts["watched"], "left_semi").select(
         *L.OUTPUT_COLS)
 
 
 def watched_flows_job(spark, tables_dir):
-    texts = broadcast_if_small(watched_address_texts(table(spark, tables_dir, "watch_addresses")))
+    texts = watched_address_texts(table(spark, tables_dir, "watch_addresses"))
     f = _flows(spark, tables_dir)
     a = texts.select(F.col("watched").alias("w_payer"))
     b = texts.select(F.col("watched").alias("w_payee"))

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folder, table loading, size-checked broadcast."""
+"""Session-level helpers: shared work folder, table loading, checkpoints."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a side may have before it is no longer broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -25,6 +21,8 @@ def work_dir(spark: SparkSession) -> str:
     if root:
         return root
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to storage that every executor reaches")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgerflow-"))
     return sc.getCheckpointDir()
 
@@ -44,17 +42,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
-
-    Beyond the bound the frame is returned unchanged, so the join shuffles both
-    sides (and adaptive execution can still pick a broadcast from runtime
-    statistics).  The count is an action over the small side only.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the shared work folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -14,6 +14,7 @@ require; use the RocksDB state store provider for such state on a cluster.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,6 +48,10 @@ def _run(query) -> None:
 # ---------------------------------------------------------------------------
 
 
+# The file source leaves out files much older than the newest one; no block file is too old.
+ANY_AGE = "36500d"
+
+
 def stream_decode_blocks(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                          glob: str = "blk*.dat", available_now: bool = True):
     """Decode finished block files as they land in ``landing``.
@@ -59,7 +64,7 @@ def stream_decode_blocks(spark: SparkSession, landing: str, out_dir: str, checkp
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", 64).load(landing))
+             .option("maxFilesPerTrigger", 64).option("maxFileAge", ANY_AGE).load(landing))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = B.decode_files(batch.select("path", "content")).persist()
@@ -161,37 +166,39 @@ def daily_volume_table(spark: SparkSession, store: str) -> DataFrame:
 
 _EVENT_DDL = "o_hash string, o_index bigint, kind string, value bigint, address string"
 _DELTA_DDL = "address string, d_balance bigint, d_outputs bigint"
-_STATE_DDL = "rows bigint, value bigint, address string, spent boolean"
+_STATE_DDL = "held string, spent boolean"
 _BAL_DDL = "address string, balance bigint, outputs bigint, epoch bigint"
 
 
 def _outpoint_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per outpoint: output rows seen, their value and address, and whether spent.
+    """Per outpoint: its output rows so far and whether it is spent.
 
-    Emits balance deltas: output rows add their value while unspent; the first
-    spend removes all of them; rows arriving after a spend add nothing.
+    Output rows add their value while the outpoint is unspent.  Repeated outputs
+    may differ in value or address, so the first spend takes each of them back
+    from its own address.  Rows arriving after a spend add nothing.
     """
-    rows, value, address, spent = (0, 0, None, False)
-    if state.exists:
-        rows, value, address, spent = state.get
-        rows, value = int(rows), int(value)
+    held, spent = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], False)
     out_addr, out_bal, out_n = [], [], []
+
+    def emit(address: str, value: int, rows: int) -> None:
+        out_addr.append(address)
+        out_bal.append(value)
+        out_n.append(rows)
+
     for pdf in pdfs:
         for kind, v, a in zip(pdf["kind"], pdf["value"], pdf["address"]):
+            if spent:
+                continue
             if kind == "out":
-                if not spent and a is not None:
-                    out_addr.append(a)
-                    out_bal.append(int(v))
-                    out_n.append(1)
-                rows += 1
-                value, address = int(v), a
-            elif not spent:
+                if a is not None:
+                    held.append([a, int(v)])
+                    emit(a, int(v), 1)
+            else:
                 spent = True
-                if rows and address is not None:
-                    out_addr.append(address)
-                    out_bal.append(-value * rows)
-                    out_n.append(-rows)
-    state.update((rows, value, address, spent))
+                for address, value in held:
+                    emit(address, -value, -1)
+                held = []
+    state.update((json.dumps(held), spent))
     if out_addr:
         yield pd.DataFrame({"address": out_addr, "d_balance": out_bal, "d_outputs": out_n})
 
