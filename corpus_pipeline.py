@@ -46,10 +46,11 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of each document, checked by decoding them again."""
     coder = pieces.PieceCoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = docs.select("doc_id", "lang", "source", "text", coder.encode(F.col("text")).alias("token_ids"))
+    coded = docs.select("doc_id", "lang", "source", "text", coder.round_trip(F.col("text")).alias("coded"))
     # A literal word mark in a text decodes to a space, as it does in the library.
-    same = coder.decode(F.col("token_ids")) == F.translate("text", pieces.SPACE, " ")
-    return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    same = F.col("coded.text") == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
+                        F.size("coded.ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

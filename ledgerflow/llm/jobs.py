@@ -90,10 +90,10 @@ def piece_job(spark: SparkSession, tables_dir: str, model_path: str | None = Non
     The model file defaults to the BPE model in the folder ``$TOKENIZER_DIR``.
     """
     coder = pieces.PieceCoder(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = table(spark, tables_dir, "documents").select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                        _digest(coder.decode(F.col("ids"))).alias("decoded_sha256"))
+    coded = table(spark, tables_dir, "documents").select("doc_id", coder.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        _digest(F.array_join(F.col("coded.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                        _digest(F.col("coded.text")).alias("decoded_sha256"))
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

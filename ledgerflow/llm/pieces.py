@@ -269,7 +269,18 @@ class PieceCoder:
                 parts.append(pa.array(model.decode(part.flatten().to_numpy(zero_copy_only=False), counts), pa.string()))
             return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids: array<int>, text: string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            model, parts = _model(shipped.value), []
+            for part in _parts(texts, texts.nbytes):
+                for run in slices(part.to_pylist(), RUN_CHARS):
+                    ids, counts = model.encode(run)
+                    coded = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
+                    parts.append(pa.StructArray.from_arrays([coded, pa.array(model.decode(ids, counts), pa.string())], ["ids", "text"]))
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("text", pa.string())]))
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """Piece ids of a text, without begin and end ids."""
@@ -278,3 +289,11 @@ class PieceCoder:
     def decode(self, ids: Column) -> Column:
         """Text of an array of piece ids."""
         return self._decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``struct<ids, text>``: piece ids of a text and what they decode to.
+
+        One Python worker does both.  ``decode(encode(text))`` gives the same but
+        keeps two workers busy in every task, each with its own memory.
+        """
+        return self._round_trip(text)

@@ -105,9 +105,9 @@ def test_pieces_equal_the_library(spark):
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(50))) for _ in range(500)] + ["", " ", "a" * 2000, " " * 37, None]
     library, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder(spark, path)
     rows = spark.createDataFrame(list(enumerate(texts)), "i long, text string").withColumn("ids", coder.encode(F.col("text")))
-    for r in rows.withColumn("back", coder.decode(F.col("ids"))).collect():
+    for r in rows.withColumn("back", coder.decode(F.col("ids"))).withColumn("both", coder.round_trip(F.col("text"))).collect():
         want = library.encode(texts[r.i] or "")
-        assert (r.ids, r.back) == (want, library.decode(want))
+        assert (r.ids, r.back) == (r.both.ids, r.both.text) == (want, library.decode(want))
 
 
 def test_mix_keeps_every_source_within_a_block():
