@@ -19,7 +19,9 @@ from ledgerflow.session import table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language, and write the recognised language into ``lang``."""
-    of = language.language_of(spark, language.language_samples(docs, F.lit(True)))
+    # Marked so that the optimizer does not copy the call into the filter: that would take
+    # a second Python worker for every task.
+    of = language.language_of(spark, language.language_samples(docs, F.lit(True))).asNondeterministic()
     found = docs.withColumn("lang", of(F.col("text"))["lang"])
     return found.filter(F.col("lang") != language.UNDETERMINED).select(*docs.columns)
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def slices(texts: list[str | None], budget: int = SLICE_CHARS) -> Iterator[list[str]]:
