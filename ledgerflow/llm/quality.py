@@ -27,6 +27,7 @@ from ledgerflow.llm.words import Words, code_points, hashes, slices
 BUCKETS = 2**18
 DIMENSIONS = 8
 RUNS = (3, 4)
+WORDS_AT_ONCE = 16_384  # hashing needs room for every letter of this many words
 REPEAT = "\n"  # no word, as words hold no white space
 TRAINING_ROWS = 4000
 TRAINING_CHARS = 20_000
@@ -45,6 +46,11 @@ def with_repeats(texts: list[str]) -> Words:
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of all words end to end, and their number per word."""
+    parts = [_hashed(words[i:i + WORDS_AT_ONCE]) for i in range(0, max(1, len(words)), WORDS_AT_ONCE)]
+    return np.concatenate([f for f, _ in parts]), np.concatenate([n for _, n in parts])
+
+
+def _hashed(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     points, lengths = code_points([f"<{w}>" for w in words])
     points = points.astype(np.uint64)
     word = np.repeat(np.arange(len(words)), lengths)
@@ -59,7 +65,7 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             inside = word[:len(run)] == word[n - 1:n - 1 + len(run)]
             found.append(run[inside])
             owners.append(word[:len(run)][inside])
-        ids = (np.concatenate(found) * mix >> np.uint64(40)).astype(np.int64) % BUCKETS
+        ids = (np.concatenate(found) * mix >> np.uint64(40)).astype(np.int32) % BUCKETS
     owner = np.concatenate(owners)
     return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
