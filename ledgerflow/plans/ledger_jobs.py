@@ -19,7 +19,6 @@ from ledgerflow.functions.timeutil import ts_lit
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import graph as G
 from ledgerflow.operators import ledger as L
-from ledgerflow.operators.sketches import heavy_hitters
 from ledgerflow.session import new_folder, table
 
 # The one-day period of the period jobs, UTC, half-open.
@@ -244,8 +243,15 @@ def approx_value_quantiles_job(spark, tables_dir):
 
 
 def approx_heavy_payees_job(spark, tables_dir):
-    return heavy_hitters(_outs(spark, tables_dir), "output_address", HEAVY_SHARE).select(
-        F.col("item").alias("address"), F.col("estimate").alias("outputs"))
+    """Addresses paid by at least ``HEAVY_SHARE`` of all outputs, from one frequent-items sketch.
+
+    The sketch's error is far below the 5 % by which the cut lies under the share,
+    so no such address is missed and none below 90 % of the share is reported.
+    """
+    top = _outs(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"), F.expr(
+        f"approx_top_k(output_address, {int(2 / HEAVY_SHARE)}, 16384) FILTER (WHERE output_address IS NOT NULL)").alias("top"))
+    return top.select("n", F.inline("top")).filter(F.col("count") >= F.col("n") * (0.95 * HEAVY_SHARE)).select(
+        F.col("item").alias("address"), F.col("count").alias("outputs"))
 
 
 # --- address lists -----------------------------------------------------------

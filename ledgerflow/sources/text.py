@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import parse_utc_text
@@ -114,6 +114,17 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines of exported text files under ``folder`` as ``path, line`` rows."""
-    return spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        F.input_file_name().alias("path"), F.col("value").alias("line"))
+    """Raw lines of the text files under ``folder`` as ``path, line_no, line``; the first line is 1.
+
+    Large files are read in blocks by many tasks.  A line's number is its place in
+    its block plus the lines of the file's earlier blocks, so only one small row
+    per block is ordered and joined, never the lines.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(blocks, ["path", "block"]).select(
+        "path", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
