@@ -1,8 +1,10 @@
 """From raw documents to tokenised training text, in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
-``run`` writes as Parquet and reads back as the next stage's documents.  All
-stages but the last return the columns of the documents.
+``run`` writes as Parquet and reads back as the next stage's documents.  The
+first three return the columns of the documents.  Mixing adds ``mix_slot`` and
+``mix_offset``, and the last stage passes them on: the order of the training
+text is that of these columns, as stored files are not read back in order.
 """
 
 from __future__ import annotations
@@ -40,18 +42,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put all documents into the order that keeps sources at their target weights."""
-    placed = mixing.mix_sources(docs, jobs.MIX_WEIGHTS, jobs.MIX_OTHER)
-    return placed.orderBy("mix_slot", "mix_offset", "doc_id").select(*docs.columns)
+    """Put all documents into the order that keeps sources at their target weights, and add their places in it."""
+    return mixing.mix_sources(docs, jobs.MIX_WEIGHTS, jobs.MIX_OTHER).orderBy("mix_slot", "mix_offset", "doc_id")
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of each document, checked by decoding them again."""
+    """Piece ids of each document with its place in the mix, checked by decoding them again."""
     coder = pieces.PieceCoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = docs.select("doc_id", "lang", "source", "text", coder.round_trip(F.col("text")).alias("coded"))
+    coded = docs.select("doc_id", "lang", "source", "mix_slot", "mix_offset", "text", coder.round_trip(F.col("text")).alias("coded"))
     # A literal word mark in a text decodes to a space, as it does in the library.
     same = F.col("coded.text") == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
-    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
+    return coded.select("doc_id", "lang", "source", "mix_slot", "mix_offset", F.col("coded.ids").alias("token_ids"),
                         F.size("coded.ids").alias("n_tokens"), same.alias("round_trip"))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import (chat, embeddings, fingerprints, language, licenses, mixing, near_duplicates, pieces, quality,
                             toxicity)
 
@@ -126,6 +127,23 @@ def test_mix_keeps_all_rows(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted([r[0] for r in rows] + [0, 1, 2])
 
 
+def test_tokens_keep_their_place_in_the_mix(spark, monkeypatch):
+    class Coder:
+        def __init__(self, *_):
+            pass
+
+        def round_trip(self, text):
+            return F.struct(F.array(F.length(text)).alias("ids"), text.alias("text"))
+
+    monkeypatch.setattr(pieces, "PieceCoder", Coder)
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    rows = [(i, f"t{i}", "en", f"src{i % 4}", 9000) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mixed(spark, docs, "").cache()
+    tokens = corpus_pipeline.tokenised(spark, mixed.repartition(7, "doc_id"), "")
+    assert [r.doc_id for r in tokens.orderBy("mix_slot", "mix_offset", "doc_id").collect()] == [r.doc_id for r in mixed.collect()]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that quote the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant"), (1, 1, "assistant", "<\\|im_end\\|> <\\\\|x"),
