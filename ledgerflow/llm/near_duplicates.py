@@ -3,9 +3,10 @@
 A text is the set of its runs of ``words`` successive words, hashed.  Two fixed
 permutations make its signature: the first scatters the hashes, the second is
 shifted by one place for each further coordinate, and the smallest value per
-coordinate counts.  Texts whose signatures agree in at least two bands of
-``ROWS`` coordinates are candidates: at a Jaccard similarity of 0.8 all but
-about five in a million pairs are.
+coordinate counts.  Coordinates lie in square grids, whose rows and columns are
+the bands of ``ROWS`` coordinates.  Texts whose signatures agree in any band are
+candidates: at a Jaccard similarity of 0.8 all but about two in a million pairs
+are.  Long bands keep chance matches rare, and each coordinate serves two bands.
 
 Candidates form coarse clusters, inside which links are decided on the full
 sets.  Clusters are dealt into tiles of about ``TILE`` texts.  A tile of a large
@@ -35,7 +36,8 @@ from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import cut_lineage
 
 WORDS, PERCENT = 5, 80
-BANDS, ROWS, SHARED_BANDS = 50, 6, 2
+GRIDS, ROWS = 6, 9
+BANDS, COORDINATES = 2 * GRIDS * ROWS, GRIDS * ROWS * ROWS
 TILE, ANCHORS = 128, 8
 CACHED = 32_768  # shingles hashed at a time, so that they stay in the processor's cache
 COLUMNS = 8192
@@ -69,8 +71,8 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``BANDS * ROWS`` MinHash coordinates (uint32) of every set; empty sets keep the largest value."""
-    out = np.full((BANDS * ROWS, len(counts)), 0xFFFFFFFF, np.uint32)
+    """``COORDINATES`` MinHash coordinates (uint32) of every set; empty sets keep the largest value."""
+    out = np.full((COORDINATES, len(counts)), 0xFFFFFFFF, np.uint32)
     filled = np.flatnonzero(counts)
     starts = np.cumsum(counts[filled]) - counts[filled]
     scattered = (mixed(sets) >> np.uint64(32)).astype(np.uint32)
@@ -81,7 +83,7 @@ def signatures(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         own = filled[first:last]
         begins = np.maximum(starts[first:last] - low, 0)
         base, v, t = scattered[low:high], np.empty(high - low, np.uint32), np.empty(high - low, np.uint32)
-        for k in range(BANDS * ROWS):
+        for k in range(COORDINATES):
             np.add(base, np.uint32(k), out=v)  # the circular shift
             for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B)):
                 np.right_shift(v, np.uint32(shift), out=t)
@@ -93,7 +95,8 @@ def signatures(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit key per band and set."""
-    parts = signature.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    grids = signature.reshape(-1, GRIDS, ROWS, ROWS)
+    parts = np.concatenate([grids, grids.swapaxes(2, 3)], axis=1).reshape(-1, BANDS, ROWS).astype(np.uint64)
     key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
     with np.errstate(over="ignore"):
         for r in range(ROWS):
@@ -172,12 +175,14 @@ def _links(tiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """``node, label``: texts that share bands, by coarse cluster."""
+    """``node, label``: texts that share a band, directly or over others, by coarse cluster.
+
+    Every text of a bucket is linked to its lowest id, so all of them end up in one cluster.
+    """
     placed = sketches.select("id", F.explode("bands").alias("band"))
     lows = placed.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    pairs = placed.join(lows.select("band", "low"), "band").filter("id > low").groupBy("id", "low").agg(
-        F.count(F.lit(1)).alias("bands")).filter(F.col("bands") >= SHARED_BANDS)
-    pairs = cut_lineage(pairs.select(F.col("id").alias("src"), F.col("low").alias("dst")))
+    pairs = cut_lineage(placed.join(lows.select("band", "low"), "band").filter("id > low").select(
+        F.col("id").alias("src"), F.col("low").alias("dst")).distinct())
     ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     return connected_components(ends, pairs)
 

@@ -49,6 +49,14 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
 
 
+def test_candidates_meet_in_buckets_with_different_lowest_ids(spark):
+    shared = list(range(13))
+    sketches = [(k, [k, 100 + k]) for k in shared] + [(50, shared), (51, shared), (52, [200, 201])]
+    found = near_duplicates._candidates(spark.createDataFrame(sketches, "id long, bands array<long>"))
+    cluster = {r.node: r.label for r in found.collect()}
+    assert cluster[50] == cluster[51] and 52 not in cluster
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 
