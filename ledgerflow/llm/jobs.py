@@ -18,7 +18,7 @@ from ledgerflow.llm import (chat, embeddings, fingerprints, language, licenses,
 from ledgerflow.llm.groups import stored
 from ledgerflow.session import table
 
-#: Target shares of the training mix; all other sources share the rest.
+#: Target shares of the training mix; all other sources share the rest evenly.
 MIX_WEIGHTS = {"src0": 0.25, "src1": 0.05, "src2": 0.05}
 MIX_OTHER = 0.65
 QUALITY_CUT, TOXICITY_CUT = 0.3, 0.5

@@ -14,8 +14,9 @@ bounded size, and gives every block of any input its slot by arithmetic.
 Every row stays, once.  A row longer than a block takes up several slots.  When
 a source runs out its slots stay empty, and the others go on in proportion.
 
-* A NULL source is a source like any other; sources without a weight share
-  ``other`` and one common schedule lane.
+* A NULL source is a source like any other.  Sources without a weight share
+  ``other`` evenly: their blocks take turns in one lane of the schedule, which
+  keeps each of them within a block of its part as well.
 * A NULL or negative size counts as zero; such rows follow the row before them.
 * Rows in a source are ordered by a hash of their id and text; copies stay together.
 """
@@ -71,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other: float | No
 
     ``other`` is the weight of all sources not named in ``weights`` together;
     by default they get the mean weight of the named ones, or all of it when
-    none is named.  Running sizes are summed per source and hash shard, so a
+    none is named.  It is split evenly over those found in ``docs``.  Running sizes are summed per source and hash shard, so a
     source with most of the rows is spread over as many tasks as the rest.
     Input columns named ``mix_slot`` or ``mix_offset`` are replaced.
     """
@@ -83,23 +84,29 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], other: float | No
         [(s, k, slot, shares[s]) for s, k, slot in period_slots(shares)],
         "mix_lane string, mix_block long, mix_in_period long, mix_share long")
     lane = F.when(F.col(source_col).isin(*named), F.col(source_col)).otherwise(F.lit(rest)) if named else F.lit(rest)
+    # NULL becomes a value that no other source has, so that joins find it.
+    source = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit(""))
     size = F.greatest(F.coalesce(F.col(size_col).cast("long"), F.lit(0)), F.lit(0))
     rows = docs.withColumns({
-        "mix_lane": lane, "mix_size": size, "mix_key": F.xxhash64(F.col(id_col), F.col(text_col))})
+        "mix_lane": lane, "mix_source": source, "mix_size": size, "mix_key": F.xxhash64(F.col(id_col), F.col(text_col))})
     rows = rows.withColumn("mix_shard", F.pmod("mix_key", F.lit(SHARDS)))
-    before = Window.partitionBy("mix_lane", "mix_shard").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("mix_source", "mix_shard").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("mix_before", F.coalesce(F.sum("mix_size").over(before), F.lit(0)))
-    # At most SHARDS rows per lane: where each shard of a lane begins.
-    shards = docs.select(lane.alias("mix_lane"), size.alias("mix_size"), F.pmod(F.xxhash64(
-        F.col(id_col), F.col(text_col)), F.lit(SHARDS)).alias("mix_shard")).groupBy("mix_lane", "mix_shard").agg(
+    # At most SHARDS rows per source: where each shard of a source begins.
+    shards = docs.select(lane.alias("mix_lane"), source.alias("mix_source"), size.alias("mix_size"), F.pmod(F.xxhash64(
+        F.col(id_col), F.col(text_col)), F.lit(SHARDS)).alias("mix_shard")).groupBy("mix_lane", "mix_source", "mix_shard").agg(
         F.sum("mix_size").alias("mix_size"))
-    earlier = Window.partitionBy("mix_lane").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("mix_lane", "mix_shard", F.coalesce(F.sum("mix_size").over(earlier), F.lit(0)).alias("mix_from"))
-    # Lanes are the named sources and one more, so both tables are bounded by the arguments.
-    rows = rows.join(F.broadcast(shards), ["mix_lane", "mix_shard"])
+    earlier = Window.partitionBy("mix_source").orderBy("mix_shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("mix_source", "mix_shard", F.coalesce(F.sum("mix_size").over(earlier), F.lit(0)).alias("mix_from"))
+    # The turn of each source in its lane; a named source has its lane to itself.
+    in_lane = Window.partitionBy("mix_lane")
+    turns = shards.select("mix_lane", "mix_source").distinct().select(
+        "mix_source", (F.row_number().over(in_lane.orderBy("mix_source")) - 1).alias("mix_turn"),
+        F.count(F.lit(1)).over(in_lane).alias("mix_turns"))
+    rows = rows.join(starts.join(turns, "mix_source"), ["mix_source", "mix_shard"])
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     at = F.col("mix_from") + F.col("mix_before")
-    block = F.floor(at / F.lit(block_chars))
+    block = F.floor(at / F.lit(block_chars)) * F.col("mix_turns") + F.col("mix_turn")
     rows = rows.withColumns({"mix_offset": at % F.lit(block_chars), "mix_number": block, "mix_of": share[F.col("mix_lane")]})
     rows = rows.withColumn("mix_block", F.col("mix_number") % F.col("mix_of")).join(
         F.broadcast(slots.drop("mix_share")), ["mix_lane", "mix_block"])

@@ -135,6 +135,16 @@ def test_mix_keeps_all_rows(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted([r[0] for r in rows] + [0, 1, 2])
 
 
+def test_sources_without_a_weight_share_evenly(spark):
+    sources = ["big"] * 300 + ["x", "y", None] * 40 + ["a"] * 160
+    rows = [(i, f"t{i}", s, 10, "", 0) for i, s in enumerate(sources)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), {"a": 0.5}, 0.5, block_chars=10).collect()
+    for slot in range(1, 300):
+        served = [r.source for r in mixed if r.mix_slot < slot]
+        assert abs(served.count("a") - slot / 2) < 1
+        assert all(abs(served.count(s) - slot / 8) < 1 for s in ("big", "x", "y", None))
+
+
 def test_tokens_keep_their_place_in_the_mix(spark, monkeypatch):
     class Coder:
         def __init__(self, *_):
