@@ -6,6 +6,10 @@ coefficient of their sets of adjacent word pairs, 2 |A & B| / (|A| + |B|).  A
 threshold t bounds how far the two set sizes can differ, so most passages are
 out by length alone and the others meet only the templates of fitting size.
 
+Notices are often wrapped, so runs of successive lines of one sentence are
+passages too, where the sentence holds enough of a template's word pairs.  The
+run that fits best counts, unless one of its lines states the same licence.
+
 All of it is a projection: rows are neither shuffled nor grouped, and texts of
 any length are scanned whole.  NULL and empty texts have no notices.  A passage
 of one word has no word pair and matches nothing.
@@ -22,11 +26,25 @@ THRESHOLD = 0.75
 
 # Sentences by which works state their licence, with SPDX identifiers.
 TEMPLATES = [
+    *[(name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             f"Public License as published by the Free Software Foundation, either version {version} of the License, or "
+             "(at your option) any later version")
+      for name, work, kind, version in [
+          ("GPL-2.0-or-later", "program", "General", "2"), ("GPL-3.0-or-later", "program", "General", "3"),
+          ("LGPL-2.1-or-later", "library", "Lesser General", "2.1"), ("LGPL-3.0-or-later", "library", "Lesser General", "3"),
+          ("AGPL-3.0-or-later", "program", "Affero General", "3")]],
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                     "General Public License version 2 as published by the Free Software Foundation"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "This project is licensed under the terms of the MIT license"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "This project is licensed under the Apache License 2.0"),
     ("Apache-2.0", "You may not use this file except in compliance with the License"),
@@ -41,6 +59,8 @@ TEMPLATES = [
                      "provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "Licensed under CC0 1.0"),
@@ -93,4 +113,27 @@ def license_notices(text: Column, threshold: float = THRESHOLD, templates=tuple(
 
     paired = F.transform(passages, lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs")))
     candidates = F.filter(paired, lambda p: F.size(p["pairs"]).between(least, most) & F.arrays_overlap(p["pairs"], every_pair))
-    return F.filter(F.transform(candidates, compared), lambda m: m["dice"] >= threshold)
+    found = F.filter(F.transform(candidates, compared), lambda m: m["dice"] >= threshold)
+
+    def holds_template(sentence: Column) -> Column:
+        # Dice >= t in any part of the sentence takes t / (2 - t) of the template's pairs.
+        return let(F.array_intersect(word_pairs(sentence), every_pair), lambda held: F.exists(
+            by_size, lambda t: F.size(F.array_intersect(t["pairs"], held)) >= F.size(t["pairs"]) * slack))
+
+    def best_run(sentence: Column) -> Column:
+        def runs(lines: Column) -> Column:
+            return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lines) - 1), lambda i: F.transform(
+                F.sequence(F.lit(2), F.least(F.size(lines) - i + 1, F.lit(int(most) + 1))),
+                lambda n: F.array_join(F.slice(lines, i, n), "\n"))))
+
+        paired_runs = F.transform(let(F.split(sentence, r"\n"), runs), lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs")))
+        fitting = F.transform(F.filter(paired_runs, lambda p: F.size(p["pairs"]).between(least, most)), compared)
+        ranked = F.transform(fitting, lambda m: F.struct(m["dice"].alias("dice"), (-F.length(m["passage"])).alias("less"), m.alias("m")))
+        return F.array_max(ranked)["m"]
+
+    # Lines without letters or digits part paragraphs.
+    sentences = F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*(?:\n|$)|^[^\p{L}\p{N}]+")
+    wrapped = F.filter(sentences, lambda s: F.contains(s, F.lit("\n")) & (F.length(s) >= F.lit(int(2 * least))))
+    over_lines = F.filter(F.transform(F.filter(wrapped, holds_template), best_run), lambda m: m["dice"] >= threshold)
+    return let(found, lambda by_line: F.concat(by_line, F.filter(over_lines, lambda m: ~F.exists(
+        by_line, lambda l: (l["license"] == m["license"]) & F.contains(m["passage"], l["passage"])))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -104,6 +105,26 @@ def test_license_notices(spark):
     assert [[m.license for m in r.n] for r in got] == [["MIT"], ["Apache-2.0"], [], [], []]
 
 
+def test_wrapped_license_texts(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+           "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+           "permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:")
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+           "later version.")
+    wanted = [("MIT", mit), ("ISC", isc), ("BSD-3-Clause", bsd), ("GPL-3.0-or-later", gpl.format(3)), ("GPL-2.0-or-later", gpl.format(2)),
+              ("Apache-2.0", "Licensed under the\nApache License, Version 2.0")]
+    texts = [(name, t) for name, text in wanted for t in (
+        text, "A name\nAll rights reserved\n" + textwrap.fill(text, 60), "/*\n" + textwrap.indent(textwrap.fill(text, 70), " * ") + "\n */\nint x;")]
+    rows = spark.createDataFrame(texts, "name string, text string").select("name", licenses.license_notices(F.col("text")).alias("n"))
+    assert [(r.name, [m.license for m in r.n]) for r in rows.collect()] == [(name, [name]) for name, _ in texts]
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
