@@ -1,7 +1,9 @@
 """Document fingerprints that tell which paragraphs two versions do not share.
 
-A text's paragraphs (lines, long lines cut at sentence ends) become 52-bit
-digests.  An invertible Bloom lookup sketch adds every digest to one cell of
+A text's paragraphs (lines, long lines cut at sentence ends, and sentences that
+go on after about 200 characters) become 52-bit digests.  The first ``OPENING``
+characters are cut into pieces of a word or two, so that short texts also share
+some digests with a version of which half is kept.  An invertible Bloom lookup sketch adds every digest to one cell of
 each of three small tables; a cell keeps the count, the XOR and the sum of its
 digests.  Subtracting two sketches cell by cell cancels all shared digests.  A
 cell left with a single digest shows it, since XOR and sum then agree; taking
@@ -27,7 +29,9 @@ from ledgerflow.llm.expressions import let
 from ledgerflow.llm.groups import stored
 
 DIGEST_BITS = 52
-PARAGRAPH = r"[^\n]{1,100}[^\n.!?]*[.!?]*"
+PARAGRAPH = r"[^\n]{1,100}[^\n.!?。！？]{0,100}[.!?。！？]*"
+OPENING = 120
+OPENING_PIECE = r"[^\n]{1,8}[^\s.!?。！？]{0,8}[.!?。！？]*"
 TABLES = 3
 PEELINGS = 4  # most sketches are empty by then; the others are repeated at twice the size
 FINGERPRINT_SLOTS = 4
@@ -37,7 +41,9 @@ CELL, SINGLE, FOUND = 0, 1, 2  # what a row of a sketch stands for
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    found = F.concat(F.regexp_extract_all(F.substring(text, 1, OPENING), F.lit(OPENING_PIECE), F.lit(0)),
+                     F.regexp_extract_all(F.substring(text, OPENING + 1, 2**31 - 1), F.lit(PARAGRAPH), F.lit(0)))
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p).bitwiseAND(F.lit(2**DIGEST_BITS - 1))))
 
 

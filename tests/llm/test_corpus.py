@@ -90,6 +90,18 @@ def test_sketches_recover_what_differs(spark):
         assert got.get(k, set()) == {(x, 1) for x in set(a) - set(b)} | {(x, -1) for x in set(b) - set(a)}
 
 
+def test_a_kept_half_shares_paragraphs(spark):
+    rng = random.Random(6)
+    words = " ".join("".join(rng.choices("aeionrst", k=6)) for _ in range(400))
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    texts = [t[:n] for t in (words, chinese) for n in (40, 150, 300, 2000)]
+    rows = spark.createDataFrame([(t, t[:len(t) // 2] + "#" * (len(t) // 2)) for t in texts], "a string, b string")
+    a, b = (fingerprints.paragraph_digests(F.col(c)) for c in "ab")
+    got = rows.select(F.size(a).alias("n"), F.size(F.array_intersect(a, b)).alias("shared")).collect()
+    assert all(r.shared for r in got)
+    assert all(r.n >= 15 and r.shared >= r.n / 3 for r, t in zip(got, texts) if len(t) == 2000)
+
+
 def test_next_text_is_a_ring(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_BUCKET", 4)
     ids = sorted(random.Random(2).sample(range(10**6), 60))
