@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (chat, embeddings, fingerprints, language, licenses, mixing, near_duplicates, pieces, quality,
+from ledgerflow.llm import (chat, context_trees, divergence, embeddings, fingerprints, language, licenses, mixing, near_duplicates, pieces, quality,
                             toxicity, training)
 from ledgerflow.llm.groups import stored
 from ledgerflow.session import table
@@ -143,3 +143,16 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.98."""
     return embeddings.near_duplicate_embeddings(table(spark, tables_dir, "embeddings"))
+
+
+def divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def text_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document by a byte model; a seventh of the rows stays out of training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = context_trees.text_scores(docs, ~_held_out(7, 2))
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "bits_per_byte")
