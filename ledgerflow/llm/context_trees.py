@@ -25,7 +25,6 @@ rows are scored, and learnt from, like any others.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +38,7 @@ from ledgerflow.llm.words import Words, slices
 
 DEPTH = 5
 PORTION = 32_000_000
+RUN_ROWS, RUN_CHARS = 500, 1_000_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = b"\n", b"\0" * (DEPTH - 1) + b" "
@@ -68,32 +68,38 @@ def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _runs(table: pa.Table) -> Iterator[tuple[int, list[str]]]:
     """Runs of whole texts of bounded size, each with the number of its first row."""
     done = 0
-    for run in slices(table["text"].to_pylist()):
-        yield done, run
-        done += len(run)
+    for batch in table.select(["text"]).to_batches(max_chunksize=RUN_ROWS):
+        for run in slices(batch.column(0).to_pylist(), RUN_CHARS):
+            yield done, run
+            done += len(run)
 
 
 def _held_by(key: tuple, table: pa.Table) -> pa.Table:
     """The words and byte sequences of a portion, with their counts in the texts to learn from (0 if only in others)."""
     learn = table["learn"].to_numpy().astype(np.int64)
-    words: Counter[bytes] = Counter()
-    sequences, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    words, sequences = [], (np.zeros(0, np.int64), np.zeros(0, np.int64))
     for first, run in _runs(table):
         use = learn[first:first + len(run)]
         found = Words(run, _tokens)
         of_word = np.bincount(found.codes, np.repeat(use, found.counts), len(found.distinct)).astype(np.int64)
-        words.update(dict(zip(found.distinct, of_word.tolist())))
+        words.append(pa.table({"word": pa.array(found.distinct, pa.binary()), "n": of_word}))
         held, lengths = _sequences(run)
         marked, n = np.unique(held * 2 + np.repeat(use, lengths), return_counts=True)
-        sequences.append(marked >> 1)
-        counts.append(n * (marked & 1))
-    distinct, place = np.unique(np.concatenate(sequences), return_inverse=True)
-    n = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+        sequences = _summed(np.concatenate([sequences[0], marked >> 1]), np.concatenate([sequences[1], n * (marked & 1)]))
+    words = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
+    distinct, n = sequences
     return pa.table({
         "portion": pa.repeat(key[0], len(words) + len(distinct)),
-        "word": pa.chunked_array([pa.array(words, pa.binary()), pa.nulls(len(distinct), pa.binary())]),
+        "word": pa.chunked_array([*words["word"].chunks, pa.nulls(len(distinct), pa.binary())]),
         "sequence": pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(distinct)]),
-        "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), n])})
+        "n": pa.chunked_array([*words["n_sum"].chunks, pa.array(n)])})
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(n[order], first)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -189,6 +195,25 @@ def byte_chances(sequences: DataFrame) -> DataFrame:
     return by_ending.cogroup(upper.groupBy("ending")).applyInArrow(_chances, "sequence long, chance double")
 
 
+def _scores(texts: pa.Table, answers: pa.Table, all_words: float) -> pa.Table:
+    """Scores of a portion's texts from the counts and chances of what it holds."""
+    asked = answers.select(["word", "count"]).filter(answers["word"].is_valid())
+    count_of = dict(zip(asked["word"].to_pylist(), asked["count"].to_pylist()))
+    asked = answers.select(["sequence", "chance"]).filter(answers["sequence"].is_valid())
+    place_of, chances = pd.Index(asked["sequence"].to_numpy()), asked["chance"].to_numpy()
+    found = []
+    for _, run in _runs(texts):
+        words = Words(run, _tokens)
+        counts = np.fromiter(map(count_of.__getitem__, words.distinct), np.int64, len(words.distinct))
+        sequences, lengths = _sequences(run)
+        score = np.add.reduceat(chances[place_of.get_indexer(sequences)], np.cumsum(lengths) - lengths)
+        found.append(pa.table({
+            "n_tokens": words.counts, "n_known": words.sums(counts > 0).astype(np.int64),
+            "base_score": words.sums(np.log10(counts + 1.0)) - words.counts * all_words,
+            "score": score, "bits_per_byte": -score * math.log2(10) / lengths}))
+    return pa.concat_tables(found).add_column(0, "id", texts["id"])
+
+
 def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
                 portion: int = PORTION) -> DataFrame:
     """``id_col``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte`` of every text.
@@ -212,21 +237,7 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     all_words = math.log10(tokens + distinct + 1)
 
     def scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = answers.filter(answers["word"].is_valid())
-        count_of = dict(zip(asked["word"].to_pylist(), asked["count"].to_pylist()))
-        asked = answers.filter(answers["sequence"].is_valid())
-        place_of, chances = pd.Index(asked["sequence"].to_numpy()), asked["chance"].to_numpy()
-        found = []
-        for _, run in _runs(texts):
-            words = Words(run, _tokens)
-            counts = np.fromiter(map(count_of.__getitem__, words.distinct), np.int64, len(words.distinct))
-            sequences, lengths = _sequences(run)
-            score = np.add.reduceat(chances[place_of.get_indexer(sequences)], np.cumsum(lengths) - lengths)
-            found.append(pa.table({
-                "n_tokens": words.counts, "n_known": words.sums(counts > 0).astype(np.int64),
-                "base_score": words.sums(np.log10(counts + 1.0)) - words.counts * all_words,
-                "score": score, "bits_per_byte": -score * math.log2(10) / lengths}))
-        return pa.concat_tables(found).add_column(0, "id", texts["id"])
+        return _scores(texts, answers, all_words)
 
     scored = given.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
         scores, SCORES.format(given.schema["id"].dataType.simpleString()))
