@@ -1,258 +1,216 @@
-"""Incremental maintenance of stored ledger tables.
-
-Stored tables are Parquet folders partitioned by a hash bucket of their key
-(``bucket = pmod(xxhash64(key), BUCKETS)``).  A batch touches only the buckets
-its keys fall in: those buckets are recomputed from their stored rows plus the
-batch, staged in a fresh folder, then written back with dynamic partition
-overwrite, so every other bucket stays untouched.  This is merge-by-partition
-for plain Parquet, without a table format on the classpath.
-
-Appends of decoded block files are made idempotent with a commit log: rows are
-appended tagged with a batch id, and the batch's file paths are recorded only
-after all its rows are written.  Readers keep rows of committed batches only,
-so a batch interrupted half-way is invisible and a rerun skips finished paths.
+"""Stored ledger tables kept current as new data arrives.
+
+All jobs here add to a ``BatchStore``: what a batch writes is in proportion to
+the batch, all tables change together with its commit, and a batch that stopped
+anywhere can be run again.
+
+* ``append_block_files`` and ``extend_ledger`` take block files.  The first keeps
+  the three decoded tables, the second also the resolved inputs and the flows.
+* ``merge_transactions`` keeps one row for each transaction hash.
+* ``UnspentStore`` keeps the unspent outputs and the balances of addresses.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators import ledger as L
-from ledgerflow.session import cut_lineage, new_folder
+from ledgerflow.plans.batches import Batch, BatchStore
+from ledgerflow.session import new_folder
 from ledgerflow.sources import blocks as B
 
-BUCKETS = 64
-
+COLUMNS = {
+    "files": "path string",
+    "transactions": "tx_hash string, tx_value bigint, timestamp timestamp, num_inputs bigint, num_outputs bigint",
+    "outputs": "tx_hash string, output_index bigint, output_value bigint, output_address string",
+    "inputs_mapping": "tx_hash string, input_index bigint, prev_tx_hash string, output_index bigint, timestamp timestamp",
+    "inputs": "tx_hash string, input_index bigint, input_value bigint, input_address string",
+    "addrs": "payer_address string, payee_address string, value double, tx_hash string",
+    "unspent": "tx_hash string, output_index bigint, output_value bigint, output_address string, change int",
+    "spends": "tx_hash string, output_index bigint",
+    "balances": "address string, balance bigint, outputs bigint",
+}
 
-def bucket_of(key) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
+def _stored(store: BatchStore, table: str) -> DataFrame:
+    return store.read(table, COLUMNS[table])
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
+# ---------------------------------------------------------------------------
+# Newly arrived block files
+# ---------------------------------------------------------------------------
 
-def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: DataFrame,
-                       key: str) -> None:
-    """Stage ``rows`` (for the touched buckets only), then replace just those buckets.
 
-    A touched bucket left with no rows still has to be cleared, so it is written
-    as one marker row whose ``key`` is NULL; readers drop marker rows.
-    """
-    empty = touched.join(rows.select("bucket").distinct(), "bucket", "left_anti")
-    marker = empty.select(*[
-        (F.col("bucket") if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name))
-        for f in rows.schema.fields])
-    staging = new_folder(spark, "stage")
-    # One writer per bucket keeps the file count per batch at the touched buckets.
-    rows.unionByName(marker).repartition("bucket").write.partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def ledger_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the tables that ``append_block_files`` or ``extend_ledger`` keep under ``root``."""
+    rows = _stored(BatchStore(spark, root), name)
+    if name == "addrs":
+        # A transaction's flows are written anew whenever they change: the latest batch has them all.
+        latest = rows.groupBy("tx_hash").agg(F.max("batch").alias("batch"))
+        rows = rows.join(latest, ["tx_hash", "batch"], "left_semi")
+    return rows.select(*[column.split(" ")[0] for column in COLUMNS[name].split(", ")])
+
+
+def _add_new_files(store: BatchStore, batch: Batch, files: DataFrame) -> dict[str, DataFrame] | None:
+    """Decode the files not yet in the store; None if there are none."""
+    # Only paths are compared; the list of new ones then goes to the files' contents.
+    known = _stored(store, "files").select("path")
+    new = batch.write("files", files.select("path").distinct().join(known, "path", "left_anti"))
+    if new.isEmpty():
+        return None
+    decoded = B.decode_files(files.select("path", "content").join(new, "path", "left_semi")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return {"transactions": batch.write("transactions", L.transaction_summary(decoded)),
+                "outputs": batch.write("outputs", L.tx_outputs(decoded)),
+                "inputs_mapping": batch.write("inputs_mapping", L.input_refs(decoded))}
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
+        decoded.unpersist()
 
-def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if _exists(spark, path):
-        # An explicit schema also reads a folder that holds no data files yet.
-        key = ddl.split(" ", 1)[0]
-        return spark.read.schema(ddl + ", bucket int").parquet(path).filter(F.col(key).isNotNull())
-    return spark.createDataFrame([], ddl + ", bucket int")
 
+def append_block_files(spark: SparkSession, files: DataFrame, root: str) -> None:
+    """Add block files to the stored ``transactions``, ``outputs`` and ``inputs_mapping``.
 
-# ---------------------------------------------------------------------------
-# Appending newly arrived block files
-# ---------------------------------------------------------------------------
-
-_LOG_DDL = "batch_id string, path string"
-
-
-def committed_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A stored ledger table restricted to committed batches."""
-    log = _stored(spark, f"{store}/_files", _LOG_DDL).select("batch_id").distinct()
-    return spark.read.parquet(f"{store}/{name}").join(log, "batch_id", "left_semi").drop("batch_id")
+    A path that is already in the store is skipped, so running a batch again adds nothing.
+    """
+    store = BatchStore(spark, root)
+    with store.batch() as batch:
+        _add_new_files(store, batch, files)
 
 
-def append_block_files(spark: SparkSession, files: DataFrame, store: str) -> int:
-    """Decode the files not yet recorded in ``store`` and append them to its
-    ``transactions``, ``outputs`` and ``inputs_mapping`` tables.
+def extend_ledger(spark: SparkSession, files: DataFrame, root: str) -> None:
+    """Add block files to all five stored ledger tables, as if all files so far had been decoded together.
 
-    Returns the number of new files.  Files already committed are skipped, so a
-    rerun of the same batch adds nothing.
+    New input references meet all stored outputs, and new outputs the earlier
+    references that waited for them.  Either changes the total that a
+    transaction's flows are shared out by, so all flows of that transaction are
+    written anew and take the place of its earlier ones.
     """
-    log = _stored(spark, f"{store}/_files", _LOG_DDL)
-    new = files.select("path", "content").join(log.select("path"), "path", "left_anti")
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = new.select("path")
-        n = paths.count()
-        if n == 0:
-            return 0
-        batch = uuid.uuid4().hex
-        decoded = B.decode_files(new).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tag = F.lit(batch).alias("batch_id")
-            L.transaction_summary(decoded).select("*", tag).write.mode("append").parquet(f"{store}/transactions")
-            L.tx_outputs(decoded).select("*", tag).write.mode("append").parquet(f"{store}/outputs")
-            L.input_refs(decoded).select("*", tag).write.mode("append").parquet(f"{store}/inputs_mapping")
-        finally:
-            decoded.unpersist()
-        paths.select(F.lit(batch).alias("batch_id"), "path").write.mode("append").parquet(f"{store}/_files")
-        return n
-    finally:
-        new.unpersist()
+    store = BatchStore(spark, root)
+    with store.batch() as batch:
+        new = _add_new_files(store, batch, files)
+        if new is None:
+            return
+        outputs = _stored(store, "outputs").drop("batch").unionByName(new["outputs"])
+        waiting = _stored(store, "inputs_mapping").drop("batch")
+        resolved = batch.write("inputs", L.resolve_inputs(new["inputs_mapping"], outputs).unionByName(
+            L.resolve_inputs(waiting, new["outputs"])))
+        changed = resolved.select("tx_hash").unionByName(new["outputs"].select("tx_hash")).distinct()
+        inputs = _stored(store, "inputs").drop("batch").unionByName(resolved)
+        batch.write("addrs", L.address_flows(inputs.join(changed, "tx_hash", "left_semi"),
+                                             outputs.join(changed, "tx_hash", "left_semi")))
 
 
 # ---------------------------------------------------------------------------
-# Keyed upsert of transaction rows
+# One row for each transaction
 # ---------------------------------------------------------------------------
 
 
-def _best_row(rows: DataFrame) -> DataFrame:
-    """Per tx_hash the first row by earliest time, then largest value, inputs, outputs."""
-    key = F.struct(
-        F.col("timestamp"), (-F.col("tx_value")).alias("v"), (-F.col("num_inputs")).alias("i"),
-        (-F.col("num_outputs")).alias("o"))
-    best = rows.groupBy("tx_hash").agg(F.min(key).alias("k"))
-    return best.select(
+def best_rows(rows: DataFrame) -> DataFrame:
+    """Per transaction hash the row with the earliest time, then the largest value, inputs and outputs."""
+    order = F.struct("timestamp", (-F.col("tx_value")).alias("v"), (-F.col("num_inputs")).alias("i"),
+                     (-F.col("num_outputs")).alias("o"))
+    return rows.groupBy("tx_hash").agg(F.min(order).alias("k")).select(
         "tx_hash", (-F.col("k.v")).alias("tx_value"), F.col("k.timestamp").alias("timestamp"),
         (-F.col("k.i")).alias("num_inputs"), (-F.col("k.o")).alias("num_outputs"))
 
 
-_TX_DDL = "tx_hash string, tx_value bigint, timestamp timestamp, num_inputs bigint, num_outputs bigint"
+def keyed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The table kept by ``merge_transactions``."""
+    return best_rows(_stored(BatchStore(spark, root), "transactions"))
 
 
-def keyed_transactions(spark: SparkSession, store: str) -> DataFrame:
-    """The keyed transaction table at ``store``, without its bucket column."""
-    return _stored(spark, store, _TX_DDL).select(*L.TRANSACTION_COLS)
+def merge_transactions(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Merge transaction rows into the table at ``root``, which has one row for each hash.
 
-
-def merge_transactions(spark: SparkSession, batch: DataFrame, store: str) -> None:
-    """Upsert a batch of transaction rows into the keyed table at ``store``."""
-    ddl = _TX_DDL
-    b = batch.select(*L.TRANSACTION_COLS).withColumn("bucket", bucket_of(F.col("tx_hash")))
-    touched = b.select("bucket").distinct()
-    old = _stored(spark, store, ddl).join(touched, "bucket", "left_semi")
-    merged = _best_row(old.drop("bucket").unionByName(b.drop("bucket")))
-    _overwrite_buckets(spark, merged.withColumn("bucket", bucket_of(F.col("tx_hash"))), store,
-                       touched, "tx_hash")
-
-
-def daily_batches(df: DataFrame, ts: str = "timestamp") -> list:
-    """The UTC days present in ``df``, in order (batch boundaries, not data)."""
-    return [r["day"] for r in df.select(utc_day(F.col(ts)).alias("day")).distinct().orderBy("day").collect()]
+    Only rows that are new or replace a stored one are written; a batch that
+    comes again changes nothing.
+    """
+    store = BatchStore(spark, root)
+    new = best_rows(rows)
+    old = best_rows(_stored(store, "transactions").join(new.select("tx_hash"), "tx_hash", "left_semi"))
+    with store.batch() as batch:
+        batch.write("transactions", best_rows(old.unionByName(new)).exceptAll(old))
 
 
 # ---------------------------------------------------------------------------
-# Unspent set and balances, per batch
+# Unspent outputs and balances
 # ---------------------------------------------------------------------------
 
-_UTXO_DDL = "tx_hash string, output_index bigint, output_value bigint, output_address string"
-_SPENT_DDL = "s_hash string, s_index bigint"
-_BAL_DDL = "address string, balance bigint, outputs bigint"
 
+class UnspentStore:
+    """Unspent outputs and address balances under ``root``.
 
-class UtxoStore:
-    """Unspent outputs, seen spends and address balances kept in ``root``.
-
-    ``apply`` takes one batch of new outputs and new input references: it adds
-    the outputs, records the spends (so a spend seen before its output still
-    removes it later) and removes every referenced output, touching only the
-    buckets the batch reaches.  Balances change by the value of outputs added
-    to and removed from the set; an address left without unspent outputs is
-    dropped.
+    A batch brings outputs and input references.  Its outputs join the unspent
+    ones, and every output that it or an earlier batch refers to leaves them:
+    a spend seen before its output is remembered.  Unspent outputs are stored
+    as rows added and removed, balances as the latest row for each address.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.utxo = f"{root}/utxo"
-        self.spent = f"{root}/spent"
-        self.balances_path = f"{root}/balances"
+        self.store = BatchStore(spark, root)
 
     def apply(self, outputs: DataFrame, refs: DataFrame) -> None:
-        spark = self.spark
-        o = outputs.select(*L.OUTPUT_COLS).distinct().withColumn("bucket", bucket_of(F.col("tx_hash")))
-        s = L.not_coinbase(refs).select(
-            F.col("prev_tx_hash").alias("s_hash"), F.col("output_index").alias("s_index")).distinct(
-        ).withColumn("bucket", bucket_of(F.col("s_hash")))
-        touched = o.select("bucket").unionByName(s.select("bucket")).distinct()
-        old_set = _stored(spark, self.utxo, _UTXO_DDL).join(touched, "bucket", "left_semi")
-        old_spent = _stored(spark, self.spent, _SPENT_DDL).join(touched, "bucket", "left_semi")
-        spent = old_spent.unionByName(s).distinct()
-        cand = old_set.unionByName(o).distinct()
-        cond = (cand["tx_hash"] == spent["s_hash"]) & (cand["output_index"] == spent["s_index"])
-        new_set = cand.join(spent, cond, "left_anti")
-        new_set = new_set.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            added = new_set.exceptAll(old_set).withColumn("sign", F.lit(1))
-            removed = old_set.exceptAll(new_set).withColumn("sign", F.lit(-1))
-            delta = added.unionByName(removed).filter(F.col("output_address").isNotNull()).groupBy(
-                F.col("output_address").alias("address")).agg(
-                F.sum(F.col("sign") * F.col("output_value")).cast("long").alias("d_balance"),
-                F.sum("sign").cast("long").alias("d_outputs"))
-            # Reliable copy before the stored set it derives from is replaced.
-            delta = cut_lineage(delta)
-            _overwrite_buckets(spark, new_set, self.utxo, touched, "tx_hash")
-            s.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.spent)
-            self._merge_balances(delta)
-        finally:
-            new_set.unpersist()
-
-    def _merge_balances(self, delta: DataFrame) -> None:
-        spark = self.spark
-        d = delta.withColumn("bucket", bucket_of(F.col("address")))
-        old = _stored(spark, self.balances_path, _BAL_DDL).join(
-            d.select("bucket").distinct(), "bucket", "left_semi")
-        merged = old.join(d, ["address", "bucket"], "full").select(
-            "address", "bucket",
-            (F.coalesce("balance", F.lit(0)) + F.coalesce("d_balance", F.lit(0))).cast("long").alias("balance"),
-            (F.coalesce("outputs", F.lit(0)) + F.coalesce("d_outputs", F.lit(0))).cast("long").alias("outputs"))
-        touched = d.select("bucket").distinct()
-        kept = merged.filter(F.col("outputs") > 0)
-        _overwrite_buckets(spark, kept, self.balances_path, touched, "address")
+        with self.store.batch() as batch:
+            spends = batch.write("spends", L.not_coinbase(refs).select(
+                F.col("prev_tx_hash").alias("tx_hash"), "output_index").distinct())
+            new = outputs.select(*L.OUTPUT_COLS).distinct()
+            reached = spends.select("tx_hash").unionByName(new.select("tx_hash")).distinct()
+            before = _unspent(_stored(self.store, "unspent").join(reached, "tx_hash", "left_semi"))
+            all_spends = _stored(self.store, "spends").drop("batch").unionByName(spends)
+            after = before.unionByName(new).distinct().join(all_spends, ["tx_hash", "output_index"], "left_anti").select(
+                *L.OUTPUT_COLS)
+            # Both are sets, so an output that stays in it adds up to nothing.
+            changes = batch.write("unspent", after.withColumn("change", F.lit(1)).unionByName(
+                before.withColumn("change", F.lit(-1))).groupBy(*L.OUTPUT_COLS).agg(
+                F.sum("change").cast("int").alias("change")).filter("change != 0"))
+            moved = changes.filter(F.col("output_address").isNotNull()).groupBy(F.col("output_address").alias("address")).agg(
+                F.sum(F.col("change") * F.col("output_value")).alias("balance"), F.sum("change").alias("outputs"))
+            held = _latest_balances(_stored(self.store, "balances").join(moved.select("address"), "address", "left_semi"))
+            batch.write("balances", held.unionByName(moved).groupBy("address").agg(
+                F.sum("balance").alias("balance"), F.sum("outputs").alias("outputs")))
 
     def unspent(self) -> DataFrame:
-        return _stored(self.spark, self.utxo, _UTXO_DDL).select(*L.OUTPUT_COLS)
+        return _unspent(_stored(self.store, "unspent"))
 
     def balances(self) -> DataFrame:
-        return _stored(self.spark, self.balances_path, _BAL_DDL).filter(
-            F.col("outputs") > 0).select("address", "balance")
+        """``address, balance`` of the addresses with unspent outputs."""
+        return _latest_balances(_stored(self.store, "balances")).filter("outputs > 0").select("address", "balance")
 
 
-def replay_daily(spark: SparkSession, outputs: DataFrame, refs: DataFrame,
-                 transactions: DataFrame) -> UtxoStore:
-    """Feed the ledger to a new ``UtxoStore`` one UTC day at a time.
+def _unspent(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*L.OUTPUT_COLS).agg(F.sum("change").alias("held")).filter("held > 0").select(*L.OUTPUT_COLS)
 
-    Day d brings the outputs of transactions with a row dated d and the input
-    references dated d.
-    """
-    store = UtxoStore(spark, new_folder(spark, "utxo-store"))
-    tx_days = transactions.select("tx_hash", utc_day(F.col("timestamp")).alias("day")).distinct()
-    dated_outputs = outputs.join(tx_days, "tx_hash").persist(StorageLevel.MEMORY_AND_DISK)
-    dated_refs = refs.withColumn("day", utc_day(F.col("timestamp"))).persist(StorageLevel.MEMORY_AND_DISK)
-    days = sorted(set(r["day"] for r in dated_outputs.select("day").distinct().collect())
-                  | set(r["day"] for r in dated_refs.select("day").distinct().collect()))
-    for day in days:
-        store.apply(dated_outputs.filter(F.col("day") == F.lit(day)).drop("day"),
-                    dated_refs.filter(F.col("day") == F.lit(day)).drop("day"))
-    dated_outputs.unpersist()
-    dated_refs.unpersist()
-    return store
 
+def _latest_balances(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("balance", "outputs"), "batch").alias("latest")
+    return rows.groupBy("address").agg(latest).select("address", "latest.balance", "latest.outputs")
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """Per tx_hash the preferred row (see ``merge_transactions``)."""
-    return _best_row(rows)
+
+# ---------------------------------------------------------------------------
+# Replays of a stored ledger, one UTC day at a time
+# ---------------------------------------------------------------------------
+
+
+def days_of(rows: DataFrame) -> list:
+    """The UTC days in ``rows``, in order."""
+    return [r["day"] for r in rows.select(utc_day(F.col("timestamp")).alias("day")).distinct().orderBy("day").collect()]
 
 
-__all__ = ["append_block_files", "committed_table", "merge_transactions", "UtxoStore",
-           "replay_daily", "daily_batches", "latest_rows"]
+def replay_daily(spark: SparkSession, outputs: DataFrame, refs: DataFrame, transactions: DataFrame) -> UnspentStore:
+    """Feed a ledger to a new ``UnspentStore``.
+
+    A day brings the outputs of the transactions with a row of that day, and its input references.
+    """
+    store = UnspentStore(spark, new_folder(spark, "unspent"))
+    days = transactions.select("tx_hash", utc_day(F.col("timestamp")).alias("day")).distinct()
+    outputs = outputs.join(days, "tx_hash").persist(StorageLevel.MEMORY_AND_DISK)
+    refs = refs.withColumn("day", utc_day(F.col("timestamp"))).persist(StorageLevel.MEMORY_AND_DISK)
+    for day in sorted({*days_of(transactions), *days_of(refs)}):
+        store.apply(outputs.filter(F.col("day") == F.lit(day)), refs.filter(F.col("day") == F.lit(day)))
+    outputs.unpersist()
+    refs.unpersist()
+    return store

@@ -39,28 +39,39 @@ def fused_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.fused_ledger(spark, _files(spark, tables_dir).select("path", "content"))["addrs"]
 
 
+def _in_order_of_arrival(files: DataFrame, parts: int) -> list[DataFrame]:
+    """Files in ``parts`` batches by modification time."""
+    cuts = [k / parts for k in range(1, parts)]
+    at = F.unix_micros("modification_time")
+    bounds = [None, *(files.select(F.percentile_approx(at, cuts)).first()[0] or []), None]
+    return [files.filter((F.lit(True) if low is None else at > low) & (F.lit(True) if high is None else at <= high))
+            for low, high in zip(bounds, bounds[1:])]
+
+
 def append_block_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files arrive in two batches by modification time; the second is delivered twice."""
-    files = _files(spark, tables_dir)
-    mid = files.select(F.percentile_approx(F.unix_micros("modification_time"), 0.5)).first()[0]
-    early = files.filter(F.unix_micros("modification_time") <= mid)
-    late = files.filter(F.unix_micros("modification_time") > mid)
+    """Files arrive in two batches; the second is delivered twice."""
+    early, late = _in_order_of_arrival(_files(spark, tables_dir), 2)
     store = new_folder(spark, "ledger-store")
     for batch in (early, late, late):
         I.append_block_files(spark, batch, store)
-    return I.committed_table(spark, store, "transactions")
+    return I.ledger_table(spark, store, "transactions")
+
+
+def extend_ledger_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five ledger tables follow block files that arrive in three batches; returns the flows."""
+    store = new_folder(spark, "ledger-store")
+    for batch in _in_order_of_arrival(_files(spark, tables_dir), 3):
+        I.extend_ledger(spark, batch, store)
+    return I.ledger_table(spark, store, "addrs")
 
 
 def merge_ledger_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction rows arrive per UTC day and are merged into a keyed table."""
-    t = table(spark, tables_dir, "ledger_transactions")
-    store = new_folder(spark, "tx-keyed")
-    days = I.daily_batches(t)
-    for day in days:
-        I.merge_transactions(spark, t.filter(utc_day(F.col("timestamp")) == F.lit(day)), store)
-    if days:
-        # A rerun of a batch changes nothing.
-        I.merge_transactions(spark, t.filter(utc_day(F.col("timestamp")) == F.lit(days[0])), store)
+    """Transaction rows arrive day by day and are merged into a keyed table; the first day comes twice."""
+    rows = table(spark, tables_dir, "ledger_transactions")
+    store = new_folder(spark, "keyed-transactions")
+    days = I.days_of(rows)
+    for day in days + days[:1]:
+        I.merge_transactions(spark, rows.filter(utc_day(F.col("timestamp")) == F.lit(day)), store)
     return I.keyed_transactions(spark, store)
 
 

@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.hashing import ZERO_HASH
 from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators import ledger as L
-from ledgerflow.plans.incremental import _overwrite_buckets, _stored, bucket_of
 from ledgerflow.session import new_folder
+from ledgerflow.sinks.buckets import bucket_of, overwrite_buckets, stored_buckets
 from ledgerflow.sources import blocks as B
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -135,7 +135,7 @@ def stream_daily_volume(transactions: DataFrame, store: str, checkpoint: str,
         spark = batch.sparkSession
         b = batch.distinct().withColumn("day", utc_day(F.col("timestamp")))
         days = b.select("day").distinct()
-        stored = _stored(spark, f"{store}/rows", TRANSACTIONS_DDL + ", day date").drop("bucket")
+        stored = stored_buckets(spark, f"{store}/rows", TRANSACTIONS_DDL + ", day date").drop("bucket")
         touched = stored.join(days, "day", "left_semi").unionByName(b).distinct()
         staging = new_folder(spark, "daily-rows")
         touched.write.partitionBy("day").parquet(staging)
@@ -231,7 +231,7 @@ def stream_address_balances(outputs: DataFrame, refs: DataFrame, store: str, che
                                          F.sum("d_outputs").alias("d_outputs")).withColumn(
             "bucket", bucket_of(F.col("address")))
         touched = d.select("bucket").distinct()
-        old_all = _stored(spark, f"{store}/balances", _BAL_DDL)
+        old_all = stored_buckets(spark, f"{store}/balances", _BAL_DDL)
         applied = old_all.groupBy("bucket").agg(F.max("epoch").alias("epoch")).filter(
             F.col("epoch") >= batch_id).select("bucket")
         d = d.join(applied, "bucket", "left_anti")
@@ -242,7 +242,7 @@ def stream_address_balances(outputs: DataFrame, refs: DataFrame, store: str, che
             (F.coalesce("balance", F.lit(0)) + F.coalesce("d_balance", F.lit(0))).cast("long").alias("balance"),
             (F.coalesce("outputs", F.lit(0)) + F.coalesce("d_outputs", F.lit(0))).cast("long").alias("outputs"),
             F.lit(batch_id).cast("long").alias("epoch"), "bucket")
-        _overwrite_buckets(spark, merged.filter(F.col("outputs") > 0), f"{store}/balances",
+        overwrite_buckets(spark, merged.filter(F.col("outputs") > 0), f"{store}/balances",
                            touched, "address")
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(fold).option(
@@ -252,7 +252,7 @@ def stream_address_balances(outputs: DataFrame, refs: DataFrame, store: str, che
 
 
 def balances_table(spark: SparkSession, store: str) -> DataFrame:
-    return _stored(spark, f"{store}/balances", _BAL_DDL).filter(F.col("outputs") > 0).select(
+    return stored_buckets(spark, f"{store}/balances", _BAL_DDL).filter(F.col("outputs") > 0).select(
         "address", "balance")
 
 
