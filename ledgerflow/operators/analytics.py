@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.hashing import ZERO_HASH, is_coinbase_ref
 from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators.ledger import FLOW_COLS, OUTPUT_COLS, not_coinbase
+from ledgerflow.session import cut_lineage
 
 SATOSHI_PER_COIN = 100_000_000
 SECONDS_PER_DAY = 86400
@@ -306,3 +307,23 @@ def change_outputs(outputs: DataFrame, resolved: DataFrame) -> DataFrame:
         "tx_hash", F.col("input_address").alias("output_address")).distinct()
     return outputs.filter(F.col("output_address").isNotNull()).distinct().join(
         payers, ["tx_hash", "output_address"], "left_semi").select(*OUTPUT_COLS)
+
+
+def fee_rates(decoded: DataFrame) -> DataFrame:
+    """Fee per stored byte of each transaction whose inputs all spend decoded outputs.
+
+    Copies of a transaction count once, at their smallest size.  Only values and
+    references are kept of the decoded rows; a transaction with an input that no
+    decoded output funds, such as newly minted coins, has no known fee.
+    """
+    once = cut_lineage(decoded.select(
+        "tx_hash", "size", F.transform("inputs", lambda i: F.struct(i["prev_tx_hash"], i["output_index"])).alias("spends"),
+        F.col("outputs.value").alias("values")).groupBy("tx_hash").agg(
+        F.min("size").alias("size"), F.any_value("spends").alias("spends"), F.any_value("values").alias("values")))
+    funds = once.select(F.col("tx_hash").alias("prev_tx_hash"), F.posexplode("values").alias("output_index", "value"))
+    minted = F.exists("spends", lambda s: s["prev_tx_hash"] == F.lit(ZERO_HASH))
+    paid = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v)
+    spends = once.filter(~minted).select("tx_hash", "size", F.size("spends").alias("inputs"), paid.alias("paid"), F.inline("spends"))
+    return spends.join(funds, ["prev_tx_hash", "output_index"]).groupBy("tx_hash", "size", "inputs", "paid").agg(
+        F.sum("value").alias("funded"), F.count(F.lit(1)).alias("found")).filter("found = inputs").select(
+        "tx_hash", "size", (F.col("funded") - F.col("paid")).alias("fee"), ((F.col("funded") - F.col("paid")) / F.col("size")).alias("fee_rate"))

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.session import cut_lineage
+from ledgerflow.session import cut_lineage, new_folder, stored
 
 DAMPING = 0.85
 
@@ -153,42 +153,62 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def longest_path_depth(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Depth of each node in a DAG: 0 without in-edges, else 1 + max parent depth.
+    """``node, depth``: 0 without in-edges, else 1 plus the largest depth of the nodes before it.
 
-    Level-synchronous: level 0 holds the nodes without in-edges and level k+1
-    the heads of edges leaving level k, so a node is on level k exactly when
-    some path of length k from a source ends at it, and its depth is its
-    highest level.  The number of rounds is the longest path length.
+    The graph is peeled from its sources.  A node is done as soon as all nodes
+    before it are, so its depth is the number of the round in which that
+    happens, and each edge is followed once.  Between rounds only those nodes
+    are held that some, but not all, edges have reached.
 
-    Self-loops (a row naming its own transaction as funder) are damage, not
-    funding, and are left out.  Any other cycle would make levels go on for
-    ever; a DAG's longest path has fewer edges than it has nodes, so a level
-    beyond the node count proves a cycle and raises ``ValueError``.
+    Nodes on a circle never get done, nor does anything after them: their depth
+    is NULL.  Edges from a node to itself are left out.
     """
-    e = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
-    all_nodes = cut_lineage(nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
-        e.select(F.col("dst").alias("node"))).distinct())
-    n_nodes = all_nodes.count()
-    rounds = _Rounds()
-    level = rounds.keep(all_nodes.join(e.select(F.col("dst").alias("node")), "node", "left_anti"))
-    levels = [level.withColumn("depth", F.lit(0).cast("long"))]
-    k = 0
+    spark, root = edges.sparkSession, new_folder(edges.sparkSession, "depths")
+    links = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    links = stored(links.join(links.groupBy("dst").agg(F.count(F.lit(1)).alias("need")), "dst"), f"{root}/links")
+    every = stored(nodes.select("node").unionByName(links.select(F.inline(F.array(
+        F.struct(F.col("src").alias("node")), F.struct(F.col("dst").alias("node")))))).distinct(), f"{root}/nodes")
+    state = every.join(links.select(F.col("dst").alias("node")), "node", "left_anti").select(
+        "node", F.lit(0).cast("long").alias("met"), F.lit(0).cast("long").alias("need"))
+    depth = 0
     while True:
-        k += 1
-        nxt = rounds.keep(level.join(e, level["node"] == e["src"]).select(F.col("dst").alias("node")).distinct())
-        if nxt.isEmpty():
+        state = stored(state, f"{root}/rounds/depth={depth}")
+        ready = state.filter("met = need").select("node")
+        if ready.isEmpty():
             break
-        if k >= n_nodes:
-            rounds.release()
-            raise ValueError("the edges contain a cycle; depth is undefined")
-        levels.append(nxt.withColumn("depth", F.lit(k).cast("long")))
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    out = cut_lineage(out.groupBy("node").agg(F.max("depth").alias("depth")))
-    rounds.release()
-    return out
+        reached = ready.join(links, F.col("node") == F.col("src")).groupBy(F.col("dst").alias("node")).agg(
+            F.count(F.lit(1)).alias("met"), F.max("need").alias("need"))
+        state = state.filter("met < need").unionByName(reached).groupBy("node").agg(
+            F.sum("met").alias("met"), F.max("need").alias("need"))
+        depth += 1
+    done = spark.read.schema("node string, met long, need long, depth long").parquet(f"{root}/rounds").filter("met = need")
+    return every.join(done.select("node", "depth"), "node", "left")
+
+
+# Shares below this are no longer passed on: far under what a double can add to a share.
+LEAST_SHARE = 1e-17
+
+
+def carried_shares(given: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, share``: each node's own ``share`` plus ``weight`` times the share of every node before it.
+
+    Shares travel along ``edges(src, dst, weight)`` one edge a round, and only
+    what is new moves on.  Without circles this ends with the longest path.
+    On a circle ever smaller parts go round, so the sum nears the smallest
+    solution from below, until what is left is too small to count.
+    """
+    spark, root = edges.sparkSession, new_folder(edges.sparkSession, "shares")
+    edges = stored(edges.select("src", "dst", "weight"), f"{root}/edges")
+    new, number = given.filter(F.col("share") > 0).select("node", "share"), 0
+    while True:
+        new = stored(new, f"{root}/rounds/round={number}")
+        if new.isEmpty():
+            break
+        new = new.join(edges, F.col("node") == F.col("src")).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("share") * F.col("weight")).alias("share")).filter(F.col("share") > LEAST_SHARE)
+        number += 1
+    return spark.read.schema("node string, share double, round long").parquet(f"{root}/rounds").groupBy("node").agg(
+        F.sum("share").alias("share"))
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5) -> DataFrame:

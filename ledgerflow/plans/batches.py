@@ -45,30 +45,28 @@ class BatchStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def committed(self) -> list[str]:
-        """Names of the committed batches in order; there is one short row for each."""
-        path = f"{self.root}/{COMMITS}"
-        if not exists(self.spark, path):
-            return []
-        return sorted(r["batch"] for r in self.spark.read.schema("batch string").parquet(path).collect())
+        #: Names of the committed batches in order; there is one short row for each.
+        self.committed: list[str] = []
+        commits = f"{self.root}/{COMMITS}"
+        if exists(spark, commits):
+            self.committed = sorted(r["batch"] for r in spark.read.schema("batch string").parquet(commits).collect())
 
     def read(self, table: str, columns: str) -> DataFrame:
         """Committed rows of ``table`` with the name of their ``batch``; ``columns`` gives names and types."""
         schema, path = f"{columns}, batch string", f"{self.root}/{table}"
-        batches = self.committed()
-        if not batches or not exists(self.spark, path):
+        if not self.committed or not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).filter(F.col("batch").isin(batches))
+        return self.spark.read.schema(schema).parquet(path).filter(F.col("batch").isin(self.committed))
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
         """A new batch, committed at the end of the block; after an error its files are removed instead."""
-        batch = Batch(self, f"{len(self.committed()):08d}-{uuid.uuid4().hex}")
+        batch = Batch(self, f"{len(self.committed):08d}-{uuid.uuid4().hex}")
         try:
             yield batch
-            self.spark.createDataFrame([(batch.name,)], "batch string").coalesce(1).write.mode("append").parquet(
+            self.spark.range(1).select(F.lit(batch.name).alias("batch")).coalesce(1).write.mode("append").parquet(
                 f"{self.root}/{COMMITS}")
+            self.committed.append(batch.name)
         except BaseException:
             for folder in batch.folders:
                 remove_folder(self.spark, folder)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.addresses import compat_address_col, standard_address_col
 from ledgerflow.functions.scripts import script_type
 from ledgerflow.functions.timeutil import utc_day
+from ledgerflow.operators import analytics as A
 from ledgerflow.operators import chain as C
 from ledgerflow.operators import ledger as L
-from ledgerflow.session import table
+from ledgerflow.plans.chain_files import write_chain
+from ledgerflow.session import new_folder, table
 from ledgerflow.sources import blocks as B
 
 
@@ -78,6 +80,15 @@ def block_file_check_job(spark, tables_dir):
     return B.block_file_checks(table(spark, tables_dir, "blk_files").select("path", "content"))
 
 
+def fee_rates_job(spark, tables_dir):
+    return A.fee_rates(_decoded(spark, tables_dir))
+
+
+def linearize_block_files_job(spark, tables_dir):
+    """The main chain in new block files, and where each block stands in them."""
+    return write_chain(block_files(spark, tables_dir), new_folder(spark, "chain-files"))
+
+
 def _blocks(spark, tables_dir):
     return C.distinct_blocks(block_headers_job(spark, tables_dir))
 

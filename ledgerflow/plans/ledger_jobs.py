@@ -19,7 +19,8 @@ from ledgerflow.functions.timeutil import ts_lit
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import graph as G
 from ledgerflow.operators import ledger as L
-from ledgerflow.session import new_folder, table
+from ledgerflow.operators.groups import behaviour_groups
+from ledgerflow.session import cut_lineage, new_folder, table
 
 # The one-day period of the period jobs, UTC, half-open.
 PERIOD_START = "2013-10-25T00:00:00"
@@ -335,6 +336,61 @@ def tx_ancestry_depth_job(spark, tables_dir):
     return depth.join(nodes, "node", "left_semi").select(F.col("node").alias("tx_hash"), "depth")
 
 
+def tainted_balances_job(spark, tables_dir):
+    """How much of each address's unspent value stems from coins once paid to watched addresses.
+
+    A watched output is tainted whole, any other by the share of the value that
+    its transaction spent, however many payments ago the coins were watched.
+    """
+    watched = watched_address_texts(table(spark, tables_dir, "watch_addresses"))
+    outputs = _outs(spark, tables_dir).distinct()
+    outputs = outputs.join(watched, _stripped(outputs["output_address"]) == watched["watched"], "left").select(
+        *L.OUTPUT_COLS, F.col("watched").isNotNull().alias("watched"))
+    spent = L.not_coinbase(_refs(spark, tables_dir).distinct()).select(
+        F.col("tx_hash").alias("dst"), F.col("prev_tx_hash").alias("tx_hash"), "output_index")
+    value, own = F.col("output_value"), F.col("watched")
+    paid = cut_lineage(spent.join(outputs, ["tx_hash", "output_index"]).groupBy("dst", F.col("tx_hash").alias("src")).agg(
+        F.sum(value).alias("value"), F.sum(F.when(own, value).otherwise(0)).alias("watched")))
+    totals = paid.groupBy("dst").agg(F.sum("value").alias("total"), F.sum("watched").alias("all_watched")).filter("total > 0")
+    given = totals.select(F.col("dst").alias("node"), (F.col("all_watched") / F.col("total")).alias("share"))
+    edges = paid.filter("value > watched").join(totals, "dst").select(
+        "src", "dst", ((F.col("value") - F.col("watched")) / F.col("total")).alias("weight"))
+    shares = G.carried_shares(given, edges).withColumnRenamed("node", "tx_hash")
+    unspent = outputs.filter(F.col("output_address").isNotNull()).join(spent, ["tx_hash", "output_index"], "left_anti")
+    share = F.when(own, 1.0).otherwise(F.least(F.coalesce("share", F.lit(0.0)), F.lit(1.0)))
+    return unspent.join(shares, "tx_hash", "left").groupBy(F.col("output_address").alias("address")).agg(
+        F.sum(value).alias("balance"), F.sum(value * share).alias("tainted_balance"))
+
+
+def watched_owners_job(spark, tables_dir):
+    """The owners behind watched addresses: how many addresses each has, under which labels, and what they hold.
+
+    Owners are the common-owner clusters; an address outside them stands for itself.
+    """
+    clusters = cut_lineage(G.address_clusters(_resolved(spark, tables_dir)).select("address", "cluster_id"))
+    everyone = _outs(spark, tables_dir).select(F.col("output_address").alias("address")).filter("address is not null").distinct()
+    everyone = cut_lineage(everyone.join(clusters, "address", "left").select(
+        "address", F.coalesce("cluster_id", "address").alias("owner_id")))
+    watch = table(spark, tables_dir, "watch_addresses").select(address_hash_col(F.col("address")).alias("h"), "label").filter(
+        "h is not null").groupBy("h").agg(F.collect_set("label").alias("labels"))
+    watch = watch.select(F.explode(all_version_addresses_col(F.col("h"))).alias("text"), "labels")
+    watched = everyone.join(watch, _stripped(everyone["address"]) == watch["text"]).select("owner_id", "address", "labels")
+    owners = watched.groupBy("owner_id").agg(F.count_distinct("address").alias("watched"), F.sort_array(F.array_distinct(
+        F.flatten(F.collect_list("labels")))).alias("labels"))
+    held = everyone.join(owners.select("owner_id"), "owner_id", "left_semi").join(
+        address_balances_job(spark, tables_dir), "address", "left").groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("addresses"), F.coalesce(F.sum("balance"), F.lit(0)).alias("balance"))
+    return owners.join(held, "owner_id").select("owner_id", "addresses", "watched", "labels", "balance")
+
+
+def address_behaviour_groups_job(spark, tables_dir):
+    """Addresses in groups of like behaviour, by what they received, spent and with how many others they dealt."""
+    outputs, refs = _outs(spark, tables_dir), _refs(spark, tables_dir)
+    activity = A.address_activity(outputs, refs, refs).drop("first_seen", "last_seen")
+    counts = activity.join(A.address_degrees(_flows(spark, tables_dir)), "address", "left")
+    return behaviour_groups(counts, ["outputs_received", "value_received", "outputs_spent", "value_spent", "in_degree", "out_degree"])
+
+
 def address_pagerank_job(spark, tables_dir):
     f = _flows(spark, tables_dir).filter(
         F.col("payer_address").isNotNull() & F.col("payee_address").isNotNull()

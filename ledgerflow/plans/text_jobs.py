@@ -109,6 +109,43 @@ def export_flows_text_job(spark, tables_dir):
     return spark.read.text(f"{root}/addrs.csv").select(F.col("value").alias("line"))
 
 
+def write_table_text(df: DataFrame, path: str) -> None:
+    """Headerless CSV text at ``path`` in place of what an earlier run wrote there."""
+    W.write_lines(df.select(W.csv_line(df).alias("line")), path, mode="overwrite")
+
+
+def resolve_from_text(lines: DataFrame, inputs_path: str, rejected_path: str) -> DataFrame:
+    """Resolve exported input references against exported outputs and write the result as text.
+
+    Lines that fail their format are written to ``rejected_path`` as a table of
+    path, line number and line.  Both paths are replaced.  Returns the outputs.
+    """
+    outputs, bad_outputs = T.read_kind(lines, T.OUTPUTS)
+    refs, bad_refs = T.read_kind(lines, T.INPUTS_MAPPING)
+    bad_outputs.unionByName(bad_refs).write.mode("overwrite").parquet(rejected_path)
+    write_table_text(L.resolve_inputs(refs, outputs).select(*L.RESOLVED_COLS), inputs_path)
+    return outputs
+
+
+def flows_from_text(outputs: DataFrame, inputs_path: str, flows_path: str) -> DataFrame:
+    """Split flows from the resolved inputs stored as text at ``inputs_path``, and write them as text.
+
+    The text has values at two decimals, the returned rows have them in full.
+    """
+    lines = T.read_text_lines(outputs.sparkSession, inputs_path)
+    inputs, _ = T.read_kind(lines, T.anywhere(T.RESOLVED_INPUTS))
+    flows = L.address_flows(inputs, outputs)
+    W.write_lines(W.flow_lines(flows), flows_path, mode="overwrite")
+    return flows
+
+
+def staged_run_from_text_job(spark, tables_dir):
+    """Resolve inputs and split flows from an exported ledger, without decoding a block again."""
+    root = new_folder(spark, "from-text")
+    outputs = resolve_from_text(_lines(spark, tables_dir), f"{root}/inputs", f"{root}/rejected")
+    return flows_from_text(outputs, f"{root}/inputs", f"{root}/addrs")
+
+
 def ledger_text_lines(transactions: DataFrame, outputs: DataFrame, refs: DataFrame) -> DataFrame:
     parts = [
         ("transactions", transactions.select(*L.TRANSACTION_COLS)),

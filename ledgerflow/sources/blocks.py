@@ -37,7 +37,7 @@ OUTPUT_DDL = "struct<value:bigint,script:binary>"
 # Per-transaction rows with the frame they came from (path, offset, position).
 DECODED_DDL = (
     "path string, offset bigint, tx_pos bigint, block_hash string, time bigint, "
-    "tx_hash string, version bigint, lock_time bigint, witness boolean, "
+    "tx_hash string, version bigint, lock_time bigint, witness boolean, size bigint, "
     f"inputs array<{INPUT_DDL}>, outputs array<{OUTPUT_DDL}>"
 )
 
@@ -114,7 +114,7 @@ class _Columns:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {k: [] for k in (
             "path", "offset", "tx_pos", "block_hash", "time", "tx_hash", "version",
-            "lock_time", "witness")}
+            "lock_time", "witness", "size")}
         self.in_off = [0]
         self.in_prev: list = []
         self.in_idx: list = []
@@ -147,9 +147,10 @@ class _Columns:
              pa.array(c["tx_pos"], pa.int64()), pa.array(c["block_hash"], pa.string()),
              pa.array(c["time"], pa.int64()), pa.array(c["tx_hash"], pa.string()),
              pa.array(c["version"], pa.int64()), pa.array(c["lock_time"], pa.int64()),
-             pa.array(c["witness"], pa.bool_()), inputs, outputs],
+             pa.array(c["witness"], pa.bool_()),
+             pa.array(c["size"], pa.int64()), inputs, outputs],
             ["path", "offset", "tx_pos", "block_hash", "time", "tx_hash", "version",
-             "lock_time", "witness", "inputs", "outputs"],
+             "lock_time", "witness", "size", "inputs", "outputs"],
         )
 
 
@@ -225,6 +226,7 @@ def parse_block(payload: bytes, path: str, offset: int, sink: _Columns | None =
                 c["version"].append(version)
                 c["lock_time"].append(lock_time)
                 c["witness"].append(witness)
+                c["size"].append(pos - start)
                 for p, i, s, q in ins:
                     sink.in_prev.append(p)
                     sink.in_idx.append(i)
@@ -391,7 +393,8 @@ def decode_files(files: DataFrame) -> DataFrame:
     """Frame and decode block files in one Python pass (files cross once).
 
     Rows carry ``path, offset, tx_pos`` so a block stored in two files gives its
-    transactions once per file, and ``time`` as epoch seconds.
+    transactions once per file, ``time`` as epoch seconds, and ``size``, the bytes a
+    transaction takes in its block, witness data included.
     """
     return _spread(files).mapInArrow(_decoded_from_files, DECODED_DDL)
 
@@ -422,8 +425,8 @@ def frame_block_hash(payload):
     return reverse_hex_bytes(double_sha256_hex(F.substring(payload, 1, HEADER_BYTES)))
 
 
-def block_headers(frames: DataFrame) -> DataFrame:
-    """Header fields, size and transaction count of every frame (native expressions)."""
+def block_headers(frames: DataFrame, *more: str) -> DataFrame:
+    """Header fields, size and transaction count of every frame (native expressions), and the columns named in ``more``."""
     p = F.col("payload")
     header = F.substring(p, 1, HEADER_BYTES)
     lead = F.conv(F.hex(F.substring(p, 81, 1)), 16, 10).cast("int")
@@ -444,6 +447,7 @@ def block_headers(frames: DataFrame) -> DataFrame:
         "magic",
         "block_size",
         tx_count.alias("tx_count"),
+        *more,
     )
 
 

@@ -9,7 +9,7 @@ Validation is pure column expressions (regex, split, try_cast): no Python.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,11 @@ def _strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
+def anywhere(kind: TextKind) -> TextKind:
+    """The same kind of lines for text that lies in a folder or file of any name."""
+    return replace(kind, path_test="contains:")
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 

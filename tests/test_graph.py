@@ -131,11 +131,25 @@ def test_address_pagerank(spark, tables_dir):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
-def test_cycle_is_reported(spark):
-    edges = spark.createDataFrame([("d", "a"), ("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string")
-    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
-    with pytest.raises(ValueError):
-        G.longest_path_depth(nodes, edges).collect()
+def test_depth_beside_circles_and_after_a_long_chain(spark):
+    """Made-up funding: a circle, what it funds, a self-payment, a chain of 25 and a short cut along it."""
+    edges = [("d", "a"), ("a", "b"), ("b", "c"), ("c", "a"), ("c", "after"), ("d", "after"), ("d", "d"), ("d", "e"), ("d", "e")]
+    edges += [(f"n{k}", f"n{k + 1}") for k in range(25)] + [("n0", "n25"), ("n24", "n20x")]
+    frame = spark.createDataFrame(edges, "src string, dst string")
+    nodes = spark.createDataFrame([("alone",), ("a",), ("a",)], "node string")
+    got = {r["node"]: r["depth"] for r in G.longest_path_depth(nodes, frame).collect()}
+    want = {"alone": 0, "d": 0, "e": 1, "a": None, "b": None, "c": None, "after": None, "n20x": 25}
+    assert got == want | {f"n{k}": k for k in range(26)}
+
+
+def test_shares_along_a_chain_a_split_and_a_circle(spark):
+    """Made-up shares: s is tainted whole; x and y fund each other in part."""
+    edges = [("s", "half", 0.5), ("half", "end", 0.25), ("s", "end", 0.75), ("s", "x", 0.2), ("x", "y", 0.9), ("y", "x", 0.5),
+             ("loop", "loop", 1.0), ("clean", "end", 0.0)]
+    given = spark.createDataFrame([("s", 1.0), ("clean", 0.0), ("y", 0.05)], "node string, share double")
+    got = {r["node"]: r["share"] for r in G.carried_shares(given, spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
+    x = (0.2 + 0.5 * 0.05) / (1 - 0.45)  # x = 0.2 + y / 2 and y = 0.05 + 0.9 x
+    assert got == pytest.approx({"s": 1.0, "half": 0.5, "end": 0.875, "x": x, "y": 0.05 + 0.9 * x})
 
 
 def test_components_of_a_long_chain(spark):
