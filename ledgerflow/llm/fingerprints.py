@@ -155,18 +155,19 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Rows without an id are spread over buckets of their own.
     rows = rows.withColumn("bucket", F.coalesce(bucket, -1 - F.pmod(F.xxhash64("text"), F.lit(1024))))
     order = Window.partitionBy("bucket").orderBy("id", "text")
-    # The bucket's first row is found after the shuffle that orders the bucket, so texts move once.
-    firsts = rows.withColumn("place", F.row_number().over(order)).filter("place = 1 and id is not null")
-    ring = _with_previous(rows.filter(F.col("id").isNotNull()).select("bucket").distinct())
-    heads = firsts.select("bucket", F.col("text").alias("head")).join(ring, "bucket").select(
-        F.col("previous").alias("bucket"), "head")
+    # Each bucket's lowest id is found without the texts. Stored, the list has a known size, so that the
+    # planner can take it to the scan, and only the texts of those ids move to the bucket before.
+    firsts = rows.filter(F.col("id").isNotNull()).groupBy("bucket").agg(F.min("id").alias("id"))
+    firsts = stored(_with_previous(firsts), "first-ids").select("id", "previous")
+    heads = rows.select("id", "text").join(firsts, "id").groupBy(F.col("previous").alias("bucket")).agg(
+        F.min("text").alias("head"))
     rows = rows.withColumn("following", F.lead(F.struct("text")).over(order)).join(heads, "bucket", "left")
     return rows.select("id", "text", F.when(F.col("id").isNotNull(), F.coalesce(
         F.when(F.col("following").isNotNull(), F.col("following.text")), "head")).alias("next_text"))
 
 
 def _with_previous(buckets: DataFrame, together: int = 4096) -> DataFrame:
-    """Add the bucket before each bucket, in a ring; buckets are ordered in groups, then the groups."""
+    """``bucket, id, previous``: add the bucket before each one, in a ring; buckets are ordered in groups, then the groups."""
     grouped = buckets.withColumn("group", F.floor(F.col("bucket") / together))
     ends = grouped.groupBy("group").agg(F.max("bucket").alias("end"))
     ring = Window.orderBy("group")
@@ -174,4 +175,4 @@ def _with_previous(buckets: DataFrame, together: int = 4096) -> DataFrame:
         ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("end"))
     inside = F.lag("bucket").over(Window.partitionBy("group").orderBy("bucket"))
     return grouped.withColumn("inside", inside).join(ends, "group").select(
-        "bucket", F.coalesce("inside", "end").alias("previous"))
+        "bucket", "id", F.coalesce("inside", "end").alias("previous"))

@@ -35,15 +35,22 @@ SHARDS = 1024
 
 
 def whole_weights(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Positive whole weights that sum to ``period``, by largest remainder."""
+    """Whole weights that sum to ``period``, by largest remainder.
+
+    A weight of a whole number of slots keeps it exactly.  One of less than a
+    slot gets one all the same, which the largest weight gives up.
+    """
     if not weights or min(weights.values()) <= 0 or len(weights) > period:
         raise ValueError("weights must be positive, and no more than the slots of a period")
     total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: w / total * spare for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
+    # Rounded off well below a slot, so that 49.999999 slots are 50.
+    exact = {k: round(w / total * period, 6) for k, w in weights.items()}
+    shares = {k: int(x) for k, x in exact.items()}
     for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[:period - sum(shares.values())]:
         shares[k] += 1
+    for k in [k for k, share in shares.items() if not share]:
+        shares[k] = 1
+        shares[max(shares, key=lambda k: (shares[k], k))] -= 1
     return shares
 
 

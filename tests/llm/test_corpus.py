@@ -241,3 +241,18 @@ def test_toxicity_on_held_out_texts(spark):
     got = [r.toxicity_score for r in model.score(spark.createDataFrame(rows, "text string")).collect()]
     assert got[1] >= 0.5 > max(got[0], got[2], got[3])
     assert toxicity.ToxicityModel(spark, []).score(spark.range(1).withColumn("text", F.lit("x"))).first().toxicity_score == 0.5
+
+
+def test_sources_stay_within_a_block_of_their_true_weights():
+    weights = {"a": 0.25, "b": 0.05, "c": 0.05, "d": 0.65}
+    shares = mixing.whole_weights(weights)
+    order = [source for source, _, _ in sorted(mixing.period_slots(shares), key=lambda s: s[2])]
+    served = dict.fromkeys(weights, 0)
+    for slot in range(100_000):
+        served[order[slot % len(order)]] += 1
+        assert all(abs(n - weights[source] * (slot + 1)) < 1 for source, n in served.items())
+
+
+def test_rare_sources_keep_a_slot():
+    shares = mixing.whole_weights({"a": 0.9998, "b": 0.0001, "c": 0.0001})
+    assert shares == {"a": 998, "b": 1, "c": 1}
