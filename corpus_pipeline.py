@@ -42,8 +42,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put all documents into the order that keeps sources at their target weights, and add their places in it."""
-    return mixing.mix_sources(docs, jobs.MIX_WEIGHTS, jobs.MIX_OTHER).orderBy("mix_slot", "mix_offset", "doc_id")
+    """Add each document's place in the order that keeps sources at their target weights."""
+    return mixing.mix_sources(docs, jobs.MIX_WEIGHTS, jobs.MIX_OTHER)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
