@@ -192,7 +192,9 @@ def test_tokens_keep_their_place_in_the_mix(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     mixed = corpus_pipeline.mixed(spark, docs, "").cache()
     tokens = corpus_pipeline.tokenised(spark, mixed.repartition(7, "doc_id"), "")
-    assert [r.doc_id for r in tokens.orderBy("mix_slot", "mix_offset", "doc_id").collect()] == [r.doc_id for r in mixed.collect()]
+    # The order is in the columns, not in that of the stored rows.
+    assert {r.doc_id: (r.mix_slot, r.mix_offset) for r in tokens.collect()} == {
+        r.doc_id: (r.mix_slot, r.mix_offset) for r in mixed.collect()}
 
 
 def test_chat_round_trip(spark):
