@@ -37,8 +37,8 @@ from ledgerflow.llm.groups import stored
 from ledgerflow.llm.words import Words, slices
 
 DEPTH = 5
-PORTION = 32_000_000
-RUN_ROWS, RUN_CHARS = 500, 1_000_000
+PORTION = 24_000_000
+RUN_ROWS, RUN_CHARS = 250, 500_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = b"\n", b"\0" * (DEPTH - 1) + b" "
@@ -87,6 +87,7 @@ def _held_by(key: tuple, table: pa.Table) -> pa.Table:
         marked, n = np.unique(held * 2 + np.repeat(use, lengths), return_counts=True)
         sequences = _summed(np.concatenate([sequences[0], marked >> 1]), np.concatenate([sequences[1], n * (marked & 1)]))
     words = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
+    pa.default_memory_pool().release_unused()
     distinct, n = sequences
     return pa.table({
         "portion": pa.repeat(key[0], len(words) + len(distinct)),
@@ -211,6 +212,7 @@ def _scores(texts: pa.Table, answers: pa.Table, all_words: float) -> pa.Table:
             "n_tokens": words.counts, "n_known": words.sums(counts > 0).astype(np.int64),
             "base_score": words.sums(np.log10(counts + 1.0)) - words.counts * all_words,
             "score": score, "bits_per_byte": -score * math.log2(10) / lengths}))
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables(found).add_column(0, "id", texts["id"])
 
 
