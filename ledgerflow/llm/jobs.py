@@ -76,8 +76,7 @@ def near_duplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document; a fifth of the labelled rows stays out of training."""
     docs = table(spark, tables_dir, "documents")
-    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "toxic", ~_held_out(5, 0),
-                                       toxicity.TRAINING_ROWS, toxicity.TRAINING_CHARS)
+    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "toxic", ~_held_out(5, 0), toxicity.TRAINING_ROWS)
     scored = toxicity.ToxicityModel(spark, examples).score(docs.select("doc_id", "text"))
     score = F.col("toxicity_score")
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), score.alias("score"),
@@ -133,8 +132,7 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document; a fifth of the labelled rows stays out of training."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "quality", ~_held_out(5, 0),
-                                       quality.TRAINING_ROWS, quality.TRAINING_CHARS)
+    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "quality", ~_held_out(5, 0), quality.TRAINING_ROWS)
     scored = docs.select("doc_id", quality.quality_score(spark, examples)(F.col("text")).alias("score"))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))

@@ -142,15 +142,23 @@ class LanguageModel:
 
 
 def language_samples(docs: DataFrame, use: Column, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """Text of each language from up to ``SAMPLE_ROWS`` labelled rows, at most ``TRAINING_CHARS`` characters.
+    """Text of each language from up to ``SAMPLE_ROWS`` labelled rows, a passage of ``SAMPLE_CHARS`` characters of each.
 
-    Rows are drawn by a hash of their text, copies once.  A language without
-    any letter in its sample is left out.
+    Rows are drawn by a hash of their text, copies once, and so is the place of
+    the passage in the whole text.  A language without any letter in its sample
+    is left out.
     """
-    known = docs.filter(use & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("key"),
-        F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
-    drawn = known.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
+    key, text = F.xxhash64(text_col), F.col(text_col)
+    places = F.greatest(F.char_length(text) - SAMPLE_CHARS + 1, F.lit(1))
+    known = docs.filter(use & F.col(lang_col).isNotNull() & text.isNotNull()).select(
+        F.col(lang_col).alias("lang"), key.alias("key"),
+        F.substr(text, (F.pmod(F.xxhash64(key), places) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+    # Only about twice the rows needed are ranked, so a language's ranking does not grow with the corpus.
+    size = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("size"))
+    few = known.join(F.broadcast(size), "lang").filter(
+        F.pmod(F.xxhash64(F.lit(1), "key"), F.lit(1 << 30)) / (1 << 30) * F.col("size") <= 2 * SAMPLE_ROWS).select(
+        "lang", "key", "text").distinct()
+    drawn = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key", "text")))
     samples: dict[str, dict[str, None]] = {}
     for r in drawn.filter(F.col("place") <= SAMPLE_ROWS).orderBy("lang", "place").collect():
         samples.setdefault(r["lang"], {})[r["text"]] = None

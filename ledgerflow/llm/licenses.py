@@ -7,8 +7,10 @@ threshold t bounds how far the two set sizes can differ, so most passages are
 out by length alone and the others meet only the templates of fitting size.
 
 Notices are often wrapped, so runs of successive lines of one sentence are
-passages too, where the sentence holds enough of a template's word pairs.  The
-run that fits best counts, unless one of its lines states the same licence.
+passages too, where the sentence holds enough of a template's word pairs.  A run
+starts at a line with such a pair and has no more words than fit a template, so
+the work for a line is bounded.  Of runs that overlap the best fitting counts,
+unless one of its lines states the same licence.
 
 All of it is a projection: rows are neither shuffled nor grouped, and texts of
 any length are scanned whole.  NULL and empty texts have no notices.  A passage
@@ -120,20 +122,41 @@ def license_notices(text: Column, threshold: float = THRESHOLD, templates=tuple(
         return let(F.array_intersect(word_pairs(sentence), every_pair), lambda held: F.exists(
             by_size, lambda t: F.size(F.array_intersect(t["pairs"], held)) >= F.size(t["pairs"]) * slack))
 
-    def best_run(sentence: Column) -> Column:
-        def runs(lines: Column) -> Column:
-            return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lines) - 1), lambda i: F.transform(
-                F.sequence(F.lit(2), F.least(F.size(lines) - i + 1, F.lit(int(most) + 1))),
-                lambda n: F.array_join(F.slice(lines, i, n), "\n"))))
-
-        paired_runs = F.transform(let(F.split(sentence, r"\n"), runs), lambda p: F.struct(p.alias("passage"), word_pairs(p).alias("pairs")))
-        fitting = F.transform(F.filter(paired_runs, lambda p: F.size(p["pairs"]).between(least, most)), compared)
-        ranked = F.transform(fitting, lambda m: F.struct(m["dice"].alias("dice"), (-F.length(m["passage"])).alias("less"), m.alias("m")))
-        return F.array_max(ranked)["m"]
+    longest = int(most) + 1  # words of a run without repeated word pairs
+
+    def runs_from(lines: Column, sizes: Column, i: Column) -> Column:
+        """Matches among the runs of two or more lines that start at line ``i``."""
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+        held = F.aggregate(F.slice(sizes, i, F.lit(longest)), start, lambda sofar, n: F.struct(
+            (sofar["words"] + n).alias("words"), (sofar["lines"] + (sofar["words"] + n <= longest).cast("int")).alias("lines")))["lines"]
+        # Nothing to try where even the longest run lacks a template's pairs.
+        more = let(held, lambda n: F.when(holds_template(F.array_join(F.slice(lines, i, n), " ")), n - 1).otherwise(0))
+        ends = F.slice(F.sequence(F.lit(2), F.lit(longest)), F.lit(1), F.greatest(more, F.lit(0)))
+        runs = F.transform(ends, lambda n: let(F.array_join(F.slice(lines, i, n), "\n"), lambda p: F.struct(
+            p.alias("passage"), word_pairs(p).alias("pairs"), (i + n).alias("end"))))
+        matches = F.transform(F.filter(runs, lambda p: F.size(p["pairs"]).between(least, most)), lambda p: let(
+            compared(p), lambda m: F.struct((-m["dice"]).alias("less"), F.length(p["passage"]).alias("length"),
+                                            i.alias("start"), p["end"].alias("end"), m.alias("match"))))
+        return F.filter(matches, lambda m: m["less"] <= -threshold)
+
+    def apart(matches: Column) -> Column:
+        """The best match, the best of those that don't overlap it, and so on."""
+        none = F.filter(matches, lambda m: F.lit(False))
+        return F.aggregate(F.array_sort(matches), none, lambda kept, m: F.when(
+            F.exists(kept, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(m))))
+
+    def wrapped_notices(sentence: Column) -> Column:
+        def over(lines: Column) -> Column:
+            starts = F.filter(F.sequence(F.lit(1), F.size(lines) - 1), lambda i: F.arrays_overlap(
+                word_pairs(F.concat_ws(" ", F.get(lines, i - 1), F.get(lines, i))), every_pair))
+            sizes = F.transform(lines, lambda line: F.size(F.split(F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")), " ")))
+            return let(sizes, lambda n: F.transform(apart(F.flatten(F.transform(starts, lambda i: runs_from(lines, n, i)))),
+                                                    lambda m: m["match"]))
+        return let(F.split(sentence, r"\n"), over)
 
     # Lines without letters or digits part paragraphs.
     sentences = F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*(?:\n|$)|^[^\p{L}\p{N}]+")
     wrapped = F.filter(sentences, lambda s: F.contains(s, F.lit("\n")) & (F.length(s) >= F.lit(int(2 * least))))
-    over_lines = F.filter(F.transform(F.filter(wrapped, holds_template), best_run), lambda m: m["dice"] >= threshold)
+    over_lines = F.flatten(F.transform(F.filter(wrapped, holds_template), wrapped_notices))
     return let(found, lambda by_line: F.concat(by_line, F.filter(over_lines, lambda m: ~F.exists(
         by_line, lambda l: (l["license"] == m["license"]) & F.contains(m["passage"], l["passage"])))))

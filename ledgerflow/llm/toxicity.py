@@ -4,9 +4,9 @@ The features of a text are rates over its whole length: words of a lexicon of
 insults, such words close to a second person, second-person words, capitals,
 exclamation and other marks, and words disguised with digits or symbols inside
 (``id1ot``).  The lexicon is a short fixed list plus the words that the
-labelled sample shows to be toxic.  Spark ML fits the trees on one part of the
-sample and an isotonic regression, which turns tree output into frequencies, on
-the other.
+labelled sample shows to be toxic.  Those words and the trees are learnt from one
+part of the sample.  An isotonic regression on the other part, which neither of
+them has seen, turns tree output into frequencies.
 
 A text without words, NULL included, has zero features and gets their score.
 With examples of one class only the score is that class's frequency.
@@ -23,10 +23,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ledgerflow.llm.words import Words, slices
 
-TRAINING_ROWS, TRAINING_CHARS = 6000, 20_000
+TRAINING_ROWS = 6000
 NEAR = 5  # words between an insult and a second-person word that still count as close
 CONFIDENCE = 2.58  # standard errors by which a learned word's toxic share must exceed one half
 TREES, DEPTH = 20, 3
@@ -59,15 +60,20 @@ def revealed(word: str) -> str:
     return re.sub(r"[\W_]+", "", plain(word).translate(DISGUISES))
 
 
-def learned_lexicon(examples: list[tuple[int, str]]) -> frozenset[str]:
+@F.arrow_udf(ArrayType(StringType()))
+def plain_words(texts: pa.Array) -> pa.Array:
+    """The distinct plain words of each text."""
+    return pa.array([list({plain(w) for w in (t or "").split()}) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def learned_lexicon(examples: DataFrame) -> frozenset[str]:
     """Words of which clearly more than half of the texts holding them are toxic (Wilson lower bound)."""
-    words = Words([t for _, t in examples], lambda t: list({plain(w) for w in t.split()}))
-    toxic = np.repeat(np.array([y for y, _ in examples], float), words.counts)
-    seen = np.bincount(words.codes, minlength=len(words.distinct))
-    hits = np.bincount(words.codes, toxic, len(words.distinct))
-    share, z2 = hits / np.maximum(seen, 1), CONFIDENCE**2
-    low = (share + z2 / (2 * seen) - CONFIDENCE * np.sqrt(share * (1 - share) / seen + z2 / (4 * seen**2))) / (1 + z2 / seen)
-    return frozenset(w for w, ok in zip(words.distinct, (low > 0.5).tolist()) if ok and w)
+    words = examples.select("label", F.explode(plain_words("text")).alias("word")).filter("word != ''")
+    counts = words.groupBy("word").agg(F.count("*").alias("seen"), F.avg("label").alias("share"))
+    seen, share, z2 = F.col("seen"), F.col("share"), CONFIDENCE**2
+    spread = CONFIDENCE * F.sqrt(share * (1 - share) / seen + z2 / (4 * seen * seen))
+    low = (share + z2 / (2 * seen) - spread) / (1 + z2 / seen)
+    return frozenset(r["word"] for r in counts.filter(low > 0.5).select("word").collect())
 
 
 def features(texts: list[str], lexicon: frozenset[str]) -> np.ndarray:
@@ -100,37 +106,39 @@ def features(texts: list[str], lexicon: frozenset[str]) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Trees and calibration fitted on ``examples`` of (label, text)."""
+    """Trees and calibration fitted on ``examples`` (label, text)."""
 
-    def __init__(self, spark: SparkSession, examples: list[tuple[int, str]]):
-        self.lexicon = INSULTS | learned_lexicon(examples)
-        labels = [y for y, _ in examples]
-        self.constant = (sum(labels) + 1.0) / (len(labels) + 2.0) if len(set(labels)) < 2 else None
+    def __init__(self, spark: SparkSession, examples: DataFrame):
         self.spark = spark
+        # By the text, so that copies of a text are all on one side.
+        examples = examples.select(F.col("label").cast("double").alias("label"), "text",
+                                   (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("calibrate"))
+        counts = {(r["calibrate"], r["label"]): r["count"] for r in examples.groupBy("calibrate", "label").count().collect()}
+        toxic, rows = sum(n for (_, y), n in counts.items() if y), sum(counts.values())
+        self.constant = (toxic + 1.0) / (rows + 2.0) if toxic in (0, rows) else None
         if self.constant is not None:
             return
-        rows = [(int(y), k % 3 == 0, f) for k, (y, f) in enumerate(
-            (y, row.tolist()) for run, ys in self._runs(examples) for y, row in zip(ys, features(run, self.lexicon)))]
-        known = spark.createDataFrame(rows, "label int, calibrate boolean, f array<double>").coalesce(1).select(
-            F.col("label").cast("double").alias("label"), "calibrate", array_to_vector("f").alias("toxicity_features"))
-        known = known.persist()
-        trees = GBTClassifier(featuresCol="toxicity_features", predictionCol="toxicity_class",
-                              maxIter=TREES, maxDepth=DEPTH, seed=7)
-        fit = known.filter("not calibrate")
-        both = fit.select("label").distinct().count() == 2
-        self.trees = trees.fit(fit if both else known)
+        # A sample too small to have both classes on both sides is used whole for both.
+        fitting, calibrating = (~F.col("calibrate"), F.col("calibrate")) if len(counts) == 4 else (F.lit(True), F.lit(True))
+        self.lexicon = INSULTS | learned_lexicon(examples.filter(fitting))
+        known = self._measured(examples, "text").select("label", "calibrate", "toxicity_features").coalesce(1).persist()
+        self.trees = GBTClassifier(featuresCol="toxicity_features", predictionCol="toxicity_class",
+                                   maxIter=TREES, maxDepth=DEPTH, seed=7).fit(known.filter(fitting))
         self.trees.setRawPredictionCol("toxicity_margin").setProbabilityCol("toxicity_odds")
         self.isotonic = IsotonicRegression(featuresCol="toxicity_raw", predictionCol="toxicity_score").fit(
-            self._raw(known).select("toxicity_raw", "label") if not both else
-            self._raw(known.filter("calibrate")).select("toxicity_raw", "label"))
+            self._raw(known.filter(calibrating)).select("toxicity_raw", "label"))
         known.unpersist()
 
-    @staticmethod
-    def _runs(examples):
-        at = 0
-        for run in slices([t for _, t in examples]):
-            yield run, [y for y, _ in examples[at:at + len(run)]]
-            at += len(run)
+    def _measured(self, docs: DataFrame, text_col: str) -> DataFrame:
+        shipped = self.spark.sparkContext.broadcast(self.lexicon)
+
+        @F.arrow_udf("array<double>")
+        def measure(texts: pa.Array) -> pa.Array:
+            parts = [features(run, shipped.value) for run in slices(texts.to_pylist())]
+            flat = np.concatenate(parts).ravel() if parts else np.zeros(0)
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(FEATURES), pa.int32()), pa.array(flat))
+
+        return docs.withColumn("toxicity_features", array_to_vector(measure(F.col(text_col))))
 
     def _raw(self, df: DataFrame) -> DataFrame:
         return self.trees.transform(df).withColumn("toxicity_raw", vector_to_array("toxicity_odds")[1])
@@ -140,15 +148,6 @@ class ToxicityModel:
         docs = docs.drop("toxicity_score")
         if self.constant is not None:
             return docs.withColumn("toxicity_score", F.lit(self.constant))
-        shipped = self.spark.sparkContext.broadcast(self.lexicon)
-
-        @F.arrow_udf("array<double>")
-        def measure(texts: pa.Array) -> pa.Array:
-            parts = [features(run, shipped.value) for run in slices(texts.to_pylist())]
-            flat = np.concatenate(parts).ravel() if parts else np.zeros(0)
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(FEATURES), pa.int32()), pa.array(flat))
-
         kept = docs.columns
-        scored = docs.withColumn("toxicity_features", array_to_vector(measure(F.col(text_col))))
-        scored = self.isotonic.transform(self._raw(scored))
+        scored = self.isotonic.transform(self._raw(self._measured(docs, text_col)))
         return scored.select(*kept, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "toxicity_score")).alias("toxicity_score"))

@@ -1,14 +1,16 @@
-"""Bounded, repeatable samples of labelled texts for models fitted on Spark's driver."""
+"""Bounded, repeatable samples of labelled texts to fit models on."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.groups import stored
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, use: Column, rows: int, chars: int,
-                   id_col: str = "doc_id", text_col: str = "text") -> list[tuple[int, str]]:
-    """Up to ``rows`` pairs of 0/1 label and text, cut to ``chars`` characters.
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, use: Column, rows: int,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``label`` (0 or 1) and whole ``text`` of up to ``rows`` labelled rows, stored so that fits can read them repeatedly.
 
     Rows are drawn by a hash of the id among those that ``use``, a condition on
     ``labels``, admits; a NULL id, label or text is no example.  Only the drawn
@@ -17,7 +19,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, use: Column,
     known = labels.filter(use & F.col(id_col).isNotNull() & F.col(label).isNotNull())
     drawn = known.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).distinct().orderBy(
         F.xxhash64("id"), "id", "label").limit(rows)
-    texts = docs.filter(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.substring(text_col, 1, chars).alias("text"))
-    found = texts.join(F.broadcast(drawn), "id").select("id", "label", "text").collect()
-    return [(r["label"], r["text"]) for r in sorted(found, key=lambda r: (r["id"], r["text"], r["label"]))]
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return stored(texts.join(F.broadcast(drawn), "id").select("label", "text"), "examples")

@@ -14,6 +14,7 @@ import corpus_pipeline
 from ledgerflow.llm import (chat, embeddings, fingerprints, language, licenses, mixing, near_duplicates, pieces, quality,
                             toxicity)
 
+LABELLED = "label int, text string"
 DOCS = "doc_id long, text string, source string, n_chars long, label string, id long"
 
 
@@ -137,6 +138,42 @@ def test_wrapped_license_texts(spark):
     assert [(r.name, [m.license for m in r.n]) for r in rows.collect()] == [(name, [name]) for name, _ in texts]
 
 
+MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+       "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+       "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+       "permit persons to whom the Software is furnished to do so, subject to the following conditions")
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+       "granted, provided that the above copyright notice and this permission notice appear in all copies")
+
+
+def test_every_wrapped_notice_of_a_text_is_found(spark):
+    mit, isc = textwrap.fill(MIT, 60), textwrap.fill(ISC, 60)
+    log = "\n".join(f"{k},of the software,{k * 7}" for k in range(20_000))
+    texts = [mit + "\n" + isc, isc + "\n" + mit + "\n" + isc, mit + "\n" + log]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licenses.license_notices(F.col("text")).alias("n"))
+    assert {r.i: sorted(m.license for m in r.n) for r in rows.collect()} == {0: ["ISC", "MIT"], 1: ["ISC", "ISC", "MIT"], 2: ["MIT"]}
+
+
+def test_notices_by_line_equal_dice_of_word_pairs(spark):
+    def pairs(text):
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        return set(zip(words, words[1:]))
+
+    rng = random.Random(5)
+    texts = []
+    for _ in range(300):  # licence sentences with words left out, doubled and replaced
+        words = rng.choice(licenses.TEMPLATES)[1].split()
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice([[], [words[at]] * 2, ["word"]])
+            words = words or ["word"]
+        texts.append(" ".join(words).replace(". ", " "))
+    best = [min((-2 * len(pairs(t) & pairs(s)) / max(1, len(pairs(t)) + len(pairs(s))), name) for name, s in licenses.TEMPLATES) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", licenses.license_notices(F.col("text")).alias("n"))
+    got = {r.i: [(m.license, round(m.dice, 9)) for m in r.n] for r in rows.collect()}
+    assert got == {i: [(name, round(-less, 9))] if -less >= licenses.THRESHOLD else [] for i, (less, name) in enumerate(best)}
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -221,6 +258,13 @@ def test_language(spark):
     assert spark.range(1).select(none(F.lit("text"))["lang"]).first()[0] == "und"
 
 
+def test_language_samples_come_from_whole_texts(spark):
+    rows = [("x", "1 " * 400 * k + "letters " * 400 * k) for k in range(1, 60)] + [("x", None), (None, "text"), ("y", "12")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    samples = language.language_samples(docs, F.lit(True))
+    assert list(samples) == ["x"] and "letters letters" in samples["x"]
+
+
 def labelled(n, seed):
     rng = random.Random(seed)
     plain = lambda: " ".join("".join(rng.choices("aeionrst", k=5)) for _ in range(30))
@@ -228,7 +272,7 @@ def labelled(n, seed):
 
 
 def test_quality_on_held_out_texts(spark):
-    score = quality.quality_score(spark, labelled(200, 1))
+    score = quality.quality_score(spark, spark.createDataFrame(labelled(200, 1), LABELLED))
     rows = labelled(60, 2) + [(1, None), (1, "")]
     got = [r.s for r in spark.createDataFrame(rows, "y int, text string").select(score(F.col("text")).alias("s")).collect()]
     assert sum((s >= 0.5) == bool(y) for (y, _), s in zip(rows[:60], got)) >= 57
@@ -238,11 +282,11 @@ def test_quality_on_held_out_texts(spark):
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults for the test.
     examples = [(k % 2, t + (" you idiot." if k % 2 else " fine.")) for k, (_, t) in enumerate(labelled(120, 3))]
-    model = toxicity.ToxicityModel(spark, examples)
+    model = toxicity.ToxicityModel(spark, spark.createDataFrame(examples, LABELLED))
     rows = [("a kind word",), ("well you stupid clown",), (None,), ("",)]
     got = [r.toxicity_score for r in model.score(spark.createDataFrame(rows, "text string")).collect()]
     assert got[1] >= 0.5 > max(got[0], got[2], got[3])
-    assert toxicity.ToxicityModel(spark, []).score(spark.range(1).withColumn("text", F.lit("x"))).first().toxicity_score == 0.5
+    assert toxicity.ToxicityModel(spark, spark.createDataFrame([], LABELLED)).score(spark.range(1).withColumn("text", F.lit("x"))).first().toxicity_score == 0.5
 
 
 def test_sources_stay_within_a_block_of_their_true_weights():
