@@ -30,8 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below the cut."""
-    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "quality", F.lit(True),
-                                       quality.TRAINING_ROWS, quality.TRAINING_CHARS)
+    examples = training.labelled_texts(docs, table(spark, tables_dir, "labels"), "quality", F.lit(True), quality.TRAINING_ROWS)
     return docs.filter(quality.quality_score(spark, examples)(F.col("text")) >= jobs.QUALITY_CUT)
 
 
