@@ -31,6 +31,7 @@ TRAINING_ROWS = 6000
 NEAR = 5  # words between an insult and a second-person word that still count as close
 CONFIDENCE = 2.58  # standard errors by which a learned word's toxic share must exceed one half
 TREES, DEPTH = 20, 3
+CALIBRATION = 5  # one in so many examples is kept for the calibration
 
 # Common insults in English, French, German and Spanish.
 INSULTS = frozenset("""
@@ -112,7 +113,7 @@ class ToxicityModel:
         self.spark = spark
         # By the text, so that copies of a text are all on one side.
         examples = examples.select(F.col("label").cast("double").alias("label"), "text",
-                                   (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("calibrate"))
+                                   (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0).alias("calibrate"))
         counts = {(r["calibrate"], r["label"]): r["count"] for r in examples.groupBy("calibrate", "label").count().collect()}
         toxic, rows = sum(n for (_, y), n in counts.items() if y), sum(counts.values())
         self.constant = (toxic + 1.0) / (rows + 2.0) if toxic in (0, rows) else None
