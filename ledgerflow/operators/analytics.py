@@ -221,6 +221,42 @@ def balance_history(outputs: DataFrame, refs: DataFrame, transactions: DataFrame
     return daily.withColumn("balance", F.sum(F.col("received") - F.col("spent")).over(w).cast("long"))
 
 
+def wealth_inequality(history: DataFrame) -> DataFrame:
+    """Per day of ``balance_history``: holders, their total, Gini coefficient and the share of the richest percent.
+
+    A balance lasts until the address's next active day.  Equal balances are
+    counted together before days are filled in.  A day's ranks are worked out
+    in narrow bands of balances, on top of the counts of all lower bands, so
+    that no task has to sort every holder of a day.
+    """
+    history = cut_lineage(history.select("address", "day", "balance"))
+    # One row per calendar day, hence the plain windows.
+    days = history.select("day").distinct().withColumn("n", F.row_number().over(Window.orderBy("day")))
+    days = days.withColumn("days", F.max("n").over(Window.partitionBy()))
+    until = F.lead("n").over(Window.partitionBy("address").orderBy("n"))
+    held = history.join(days, "day").select("balance", "n", F.coalesce(until - 1, "days").alias("last"))
+    spans = held.filter("balance > 0").groupBy("balance", "n", "last").agg(F.count("*").alias("alike"))
+    alike = spans.select("balance", "alike", F.explode(F.sequence("n", "last")).alias("n")).groupBy("n", "balance").agg(
+        F.sum("alike").alias("alike")).withColumn("band", F.floor(F.log2("balance") * 64))
+    day, lower = Window.partitionBy("n"), (Window.unboundedPreceding, -1)
+    bands = alike.groupBy("n", "band").agg(F.sum("alike").alias("in_band")).select(
+        "n", "band", F.sum("in_band").over(day).alias("holders"),
+        F.coalesce(F.sum("in_band").over(day.orderBy("band").rowsBetween(*lower)), F.lit(0)).alias("in_lower"))
+    within = Window.partitionBy("n", "band").orderBy("balance").rowsBetween(*lower)
+    ranked = alike.join(bands, ["n", "band"]).withColumn(
+        "poorer", F.col("in_lower") + F.coalesce(F.sum("alike").over(within), F.lit(0)))
+    c, holders, poorer = F.col("alike"), F.col("holders"), F.col("poorer")
+    ranks = c * poorer + F.shiftright(c * (c + 1), 1)
+    richest = F.greatest(F.lit(0), F.least(c, F.ceil(holders / 100) - (holders - poorer - c)))
+    of_day = ranked.groupBy("n", "holders").agg(
+        F.sum(c * F.col("balance")).alias("total"), F.sum(richest * F.col("balance")).alias("top"),
+        F.sum(ranks.cast("decimal(19,0)") * F.col("balance").cast("decimal(19,0)")).cast("double").alias("weighted"))
+    n, total = holders.cast("double"), F.col("total").cast("double")
+    return days.join(of_day, "n", "left").select(
+        "day", F.coalesce("holders", F.lit(0)).cast("long").alias("holders"), F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+        (2 * F.col("weighted") / (n * total) - (n + 1) / n).alias("gini"), (F.col("top") / total).alias("top_share"))
+
+
 def coin_days_destroyed(outputs: DataFrame, refs: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per UTC day of spending: sum of value (coins) x days rested, and matched inputs."""
     o = outputs.distinct().join(_first_seen(transactions).select("tx_hash", "first_ts"), "tx_hash")

@@ -9,10 +9,11 @@ block table (one row per block, far smaller than the ledger).
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ledgerflow.functions.hashing import is_coinbase_ref
 from ledgerflow.session import cut_lineage
 
 
@@ -105,3 +106,32 @@ def main_chain(blocks: DataFrame) -> DataFrame:
             j2 = jump.select(F.col("from").alias("mid"), F.col("to").alias("to2"))
             jump = cut_lineage(jump.join(j2, jump["to"] == j2["mid"]).select("from", F.col("to2").alias("to")))
     return member
+
+
+def unspent_set_by_height(decoded: DataFrame, heights: DataFrame) -> DataFrame:
+    """Number and value of the outputs left unspent after each block of ``heights`` (``block_hash, height``).
+
+    ``decoded`` holds the transactions of these blocks.  Outputs and the inputs
+    that spend them meet in one aggregation by output; what a height adds and
+    removes is summed before the running totals, which see one row per block.
+    """
+    none = F.lit(None).cast("long")
+    height = F.col("height")
+    made = F.transform("outputs", lambda o, k: F.struct(
+        F.col("tx_hash").alias("source"), k.cast("long").alias("place"), o["value"].alias("value"),
+        height.alias("made"), none.alias("spent")))
+    used = F.transform("inputs", lambda i: F.struct(
+        i["prev_tx_hash"].alias("source"), i["output_index"].alias("place"), none.alias("value"),
+        none.alias("made"), height.alias("spent")))
+    events = decoded.join(heights, "block_hash").select(F.inline(F.concat(made, used)))
+    coins = events.filter(~is_coinbase_ref(F.col("source"), F.col("place"))).groupBy("source", "place").agg(
+        F.max("value").alias("value"), F.min("made").alias("made"), F.min("spent").alias("spent")).filter("made IS NOT NULL")
+    gone = F.when(F.col("spent").isNotNull(), F.greatest("made", "spent"))
+    changes = coins.select(F.inline(F.array(
+        F.struct(F.col("made").alias("height"), F.lit(1).alias("n"), F.col("value").alias("value")),
+        F.struct(gone.alias("height"), F.lit(-1).alias("n"), (-F.col("value")).alias("value"))))).filter("height IS NOT NULL")
+    changes = changes.groupBy("height").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    so_far = Window.orderBy("height").rowsBetween(Window.unboundedPreceding, 0)
+    return heights.join(changes, "height", "left").select(
+        "height", "block_hash", F.coalesce(F.sum("n").over(so_far), F.lit(0)).cast("long").alias("unspent_outputs"),
+        F.coalesce(F.sum("value").over(so_far), F.lit(0)).cast("long").alias("unspent_value"))

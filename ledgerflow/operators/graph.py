@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.hashing import is_coinbase_ref
+from ledgerflow.operators.ledger import not_coinbase
 from ledgerflow.session import cut_lineage, new_folder, stored
 
 DAMPING = 0.85
@@ -246,3 +248,45 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5)
     out = cut_lineage(rank.select("node", "score"))
     rounds.release()
     return out
+
+
+def peel_chains(outputs: DataFrame, refs: DataFrame) -> DataFrame:
+    """Chains of payments from one coin, each passing its larger output on to the next.
+
+    A step spends a single output and has two of its own: the payment and the
+    larger rest.  The next step is the only transaction that spends the rest.
+    Each round doubles how far back a step has looked, so a chain takes about
+    log2 of its length in rounds.  Steps in a circle never find a beginning; the
+    loop ends once a round finds none, and they are left out.
+    """
+    pair = outputs.distinct().groupBy("tx_hash").agg(
+        F.count("*").alias("n"), F.max(F.struct("output_value", (-F.col("output_index")).alias("nearer"))).alias("larger"),
+        F.sum("output_value").alias("value")).filter("n = 2")
+    spent = F.struct("prev_tx_hash", "output_index")
+    single = refs.groupBy("tx_hash").agg(F.min(spent).alias("spent"), F.max(spent).alias("other")).filter("spent = other")
+    single = single.filter(~is_coinbase_ref(F.col("spent.prev_tx_hash"), F.col("spent.output_index"))).select("tx_hash", "spent")
+    steps = cut_lineage(pair.join(single, "tx_hash").select(
+        "tx_hash", "spent", F.col("larger.output_value").alias("rest"), (-F.col("larger.nearer")).alias("rest_index"),
+        (F.col("value") - F.col("larger.output_value")).cast("decimal(38,0)").alias("paid")))
+    spenders = not_coinbase(refs).groupBy("prev_tx_hash", "output_index").agg(
+        F.min("tx_hash").alias("tx_hash"), F.max("tx_hash").alias("other")).filter("tx_hash = other")
+    rests = steps.select(F.col("tx_hash").alias("prev_tx_hash"), F.col("rest_index").alias("output_index"))
+    links = cut_lineage(spenders.join(rests, ["prev_tx_hash", "output_index"]).join(
+        steps.select("tx_hash"), "tx_hash", "left_semi").select("tx_hash", F.col("prev_tx_hash").alias("before")))
+
+    # "first" is the earliest step seen so far, "before" the one ahead of it.
+    state = cut_lineage(steps.join(links, "tx_hash", "left").select(
+        "tx_hash", "before", F.col("tx_hash").alias("first"), F.lit(1).cast("long").alias("steps"), "paid"))
+    unfinished = -1
+    while (left := state.filter("before IS NOT NULL").count()) not in (0, unfinished):
+        unfinished = left
+        ahead = state.select(F.col("tx_hash").alias("before"), F.col("before").alias("before2"), F.col("first").alias("first2"),
+                             F.col("steps").alias("steps2"), F.col("paid").alias("paid2"))
+        further = state.filter("before IS NOT NULL").join(ahead, "before").select(
+            "tx_hash", F.col("before2").alias("before"), F.col("first2").alias("first"),
+            (F.col("steps") + F.col("steps2")).alias("steps"), (F.col("paid") + F.col("paid2")).cast("decimal(38,0)").alias("paid"))
+        state = cut_lineage(state.filter("before IS NULL").unionByName(further))
+    ends = state.filter("before IS NULL AND steps > 1").join(links.select(F.col("before").alias("tx_hash")), "tx_hash", "left_anti")
+    return ends.join(steps.select("tx_hash", "rest"), "tx_hash").select(
+        F.col("first").alias("first_tx_hash"), F.col("tx_hash").alias("last_tx_hash"), "steps",
+        F.col("paid").cast("long").alias("paid"), "rest")

@@ -105,14 +105,25 @@ def block_intervals_job(spark, tables_dir):
     return C.block_intervals(_blocks(spark, tables_dir))
 
 
-def main_chain_transactions_job(spark, tables_dir):
-    """Transactions of main-chain blocks, each block once even if stored twice."""
+def _main_chain(spark, tables_dir):
+    """Hashes of the main-chain blocks, all distinct blocks, and the transactions of the former, each block once."""
     frames = scan_block_frames_job(spark, tables_dir).withColumn(
         "block_hash", B.frame_block_hash(F.col("payload")))
-    main = C.main_chain(C.distinct_blocks(B.block_headers(frames)))
+    blocks = C.distinct_blocks(B.block_headers(frames))
+    main = C.main_chain(blocks)
     # One stored copy per block: the frame with the smallest (path, offset).
     first = frames.groupBy("block_hash").agg(F.min(F.struct("path", "offset")).alias("f")).select(
         "block_hash", F.col("f.path").alias("path"), F.col("f.offset").alias("offset"))
     keep = first.join(main, "block_hash", "left_semi").select("path", "offset")
-    chosen = frames.join(keep, ["path", "offset"], "left_semi")
-    return L.transaction_summary(B.decode_frames(chosen))
+    return main, blocks, B.decode_frames(frames.join(keep, ["path", "offset"], "left_semi"))
+
+
+def main_chain_transactions_job(spark, tables_dir):
+    """Transactions of main-chain blocks, each block once even if stored twice."""
+    return L.transaction_summary(_main_chain(spark, tables_dir)[2])
+
+
+def unspent_set_by_height_job(spark, tables_dir):
+    """Size and value of the unspent output set after every main-chain block."""
+    main, blocks, decoded = _main_chain(spark, tables_dir)
+    return C.unspent_set_by_height(decoded, C.block_heights(blocks).join(main, "block_hash", "left_semi"))

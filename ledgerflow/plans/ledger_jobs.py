@@ -230,6 +230,14 @@ def balance_history_job(spark, tables_dir):
     return A.balance_history(_outs(spark, tables_dir), _refs(spark, tables_dir), _tx(spark, tables_dir))
 
 
+def wealth_inequality_job(spark, tables_dir):
+    return A.wealth_inequality(balance_history_job(spark, tables_dir))
+
+
+def peel_chains_job(spark, tables_dir):
+    return G.peel_chains(_outs(spark, tables_dir), _refs(spark, tables_dir))
+
+
 def coin_days_destroyed_job(spark, tables_dir):
     return A.coin_days_destroyed(_outs(spark, tables_dir), _refs(spark, tables_dir), _tx(spark, tables_dir))
 

@@ -22,7 +22,7 @@ NAMES = (
     "read_outputs_text", "read_input_refs_text", "read_transactions_text",
     "read_resolved_inputs_text", "quarantine_bad_lines", "pubkey_reuse",
     "partition_ledger_by_day", "export_ledger_text", "compact_part_files",
-    "export_flows_text", "daily_new_addresses", "utxo_age_profile", "change_outputs",
+    "export_flows_text", "daily_new_addresses", "utxo_age_profile", "change_outputs", "wealth_inequality",
 )
 
 

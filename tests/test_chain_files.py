@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerflow.operators import analytics, groups
+from ledgerflow.operators import analytics, chain, groups
 from ledgerflow.operators import ledger as L
 from ledgerflow.plans import chain_files, text_jobs
 from ledgerflow.sources import blocks as B
@@ -50,6 +50,20 @@ def test_main_chain_in_new_files(spark, tmp_path):
     assert sorted(r.tx_hash for r in L.transaction_summary(again).collect()) == sorted(name for _, name in txs[:5])
 
 
+def test_unspent_set_by_height(spark):
+    first = tx_bytes([MINTED], [(50, KEY_HASH), (0, KEY_HASH)])
+    second = tx_bytes([spend(first[1], 0), spend("ab" * 32, 1)], [(30, KEY_HASH), (19, KEY_HASH)])
+    third = tx_bytes([spend(second[1], 1)], [(19, KEY_HASH)])
+    decoded = B.decode_files(files_df(spark, [("a", block([first])[0]), ("b", block([second, third], time=1382659300)[0]),
+                                              ("c", block([first], time=1382659400)[0])]))
+    blocks = {r.tx_hash + r.path: r.block_hash for r in decoded.collect()}
+    hashes = [blocks[first[1] + "a"], blocks[second[1] + "b"], blocks[first[1] + "c"]]
+    heights = spark.createDataFrame([(name, k) for k, name in enumerate(hashes)], "block_hash string, height long")
+    got = sorted(tuple(r) for r in chain.unspent_set_by_height(decoded, heights).collect())
+    # The second block spends an output of its own; the third repeats a transaction.
+    assert got == [(0, hashes[0], 2, 50), (1, hashes[1], 3, 49), (2, hashes[2], 3, 49)]
+
+
 def test_run_from_text_twice_into_the_same_place(spark, tmp_path):
     a, b, c = "a" * 64, "b" * 64, "c" * 64
     lines = [("x/csv/outputs/part-0", 1, f"{a},0,10,payer"), ("x/csv/outputs/part-0", 2, f"{a},01,30,"), ("x/csv/outputs/part-0", 3, "log text"),

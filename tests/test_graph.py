@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.hashing import COINBASE_INDEX, ZERO_HASH
 from ledgerflow.operators import graph as G
 from ledgerflow.plans import ledger_jobs as J
 from ledgerflow.plans import reference_sql
@@ -179,3 +180,29 @@ def test_cluster_flows(spark, tables_dir):
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(total, rel=1e-9)
     assert all(r["internal"] == (r["payer_cluster"] == r["payee_cluster"]) for r in rows)
+
+
+def test_peel_chains(spark):
+    """Labels made up for the test: a chain of seven, one cut by a second spender, a circle, a tie and a lone step."""
+    outs, refs = [], []
+
+    def step(tx, spends, values, times=1):
+        outs.extend((tx, i, v, None) for i, v in enumerate(values) for _ in range(times))
+        refs.extend((tx, k, prev, index, None) for k, (prev, index) in enumerate(spends))
+
+    step("a0", [("unknown", 3)], [100, 5], times=2)
+    for k in range(1, 7):
+        step(f"a{k}", [(f"a{k - 1}", 0)], [100 - 10 * k, 7])
+    step("a7", [("a6", 1)], [3, 4])                     # spends the payment, not the rest
+    step("b0", [(ZERO_HASH, COINBASE_INDEX)], [50, 1])  # a coinbase is no step
+    step("b1", [("b0", 0)], [20, 20])                   # a tie: the first output is the rest
+    step("b2", [("b1", 0)], [12, 8])
+    step("b3", [("b2", 0)], [6, 5])
+    step("b4", [("b2", 0)], [6, 5])                     # spent twice: nobody follows b2
+    step("c0", [("c1", 1)], [1, 9])
+    step("c1", [("c0", 1)], [2, 9])
+    step("d0", [("a5", 1), ("a4", 1)], [9, 3])          # two inputs
+    o = spark.createDataFrame(outs, "tx_hash string, output_index long, output_value long, output_address string")
+    r = spark.createDataFrame(refs, "tx_hash string, input_index long, prev_tx_hash string, output_index long, timestamp timestamp")
+    got = sorted(tuple(x) for x in G.peel_chains(o, r).collect())
+    assert got == [("a0", "a6", 7, 5 + 6 * 7, 40), ("b1", "b2", 2, 28, 12)]

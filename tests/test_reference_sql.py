@@ -65,6 +65,7 @@ JOBS = {
     "daily_new_addresses": J.daily_new_addresses_job,
     "utxo_age_profile": J.utxo_age_profile_job,
     "change_outputs": J.change_outputs_job,
+    "wealth_inequality": J.wealth_inequality_job,
 }
 
 
