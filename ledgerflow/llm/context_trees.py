@@ -24,11 +24,11 @@ rows are scored, and learnt from, like any others.
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ from ledgerflow.llm.words import Words, slices
 
 DEPTH = 5
 PORTION = 24_000_000
-RUN_ROWS, RUN_CHARS = 250, 500_000
+RUN_ROWS, RUN_CHARS, PIECE = 250, 500_000, 500_000
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = b"\n", b"\0" * (DEPTH - 1) + b" "
@@ -52,17 +52,33 @@ def _tokens(text: str) -> list[bytes]:
     return [*text.encode().translate(LOWER).split(), END]
 
 
-def _sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the bytes before it, the nearest one highest and the byte itself lowest, and bytes per text."""
+def _sequences(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the bytes before it, the nearest one highest and the byte itself lowest, and its text's number.
+
+    They come in pieces of ``PIECE`` bytes, so that a very long text needs no more memory than many short ones.
+    """
     coded = [START + b" ".join(_tokens(text)) for text in texts]
-    units = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    found = units.copy()
-    for back in range(1, DEPTH + 1):
-        found[back:] |= units[:-back] << 8 * (DEPTH + 1 - back)
-    own = np.ones(len(units), bool)
-    own[((np.cumsum(lengths) - lengths)[:, None] + np.arange(DEPTH)).ravel()] = False
-    return found[own], lengths - DEPTH
+    ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+    starts = np.concatenate([[0], ends[:-1]])
+    coded = np.frombuffer(b"".join(coded), np.uint8)
+    for low in range(DEPTH, len(coded), PIECE):
+        high = min(low + PIECE, len(coded))
+        units = coded[low - DEPTH:high].astype(np.int64)
+        found = units[DEPTH:].copy()
+        for back in range(1, DEPTH + 1):
+            found |= units[DEPTH - back:-back] << 8 * (DEPTH + 1 - back)
+        place = np.arange(low, high)
+        of = np.searchsorted(ends, place, "right")
+        own = place - starts[of] >= DEPTH
+        yield found[own], of[own]
+
+
+def _give_back() -> None:
+    """Return freed memory to the system, which a worker would otherwise keep, even while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def _runs(table: pa.Table) -> Iterator[tuple[int, list[str]]]:
@@ -72,6 +88,7 @@ def _runs(table: pa.Table) -> Iterator[tuple[int, list[str]]]:
         for run in slices(batch.column(0).to_pylist(), RUN_CHARS):
             yield done, run
             done += len(run)
+            _give_back()
 
 
 def _held_by(key: tuple, table: pa.Table) -> pa.Table:
@@ -83,11 +100,10 @@ def _held_by(key: tuple, table: pa.Table) -> pa.Table:
         found = Words(run, _tokens)
         of_word = np.bincount(found.codes, np.repeat(use, found.counts), len(found.distinct)).astype(np.int64)
         words.append(pa.table({"word": pa.array(found.distinct, pa.binary()), "n": of_word}))
-        held, lengths = _sequences(run)
-        marked, n = np.unique(held * 2 + np.repeat(use, lengths), return_counts=True)
-        sequences = _summed(np.concatenate([sequences[0], marked >> 1]), np.concatenate([sequences[1], n * (marked & 1)]))
-    words = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")])
-    pa.default_memory_pool().release_unused()
+        for held, of in _sequences(run):
+            marked, n = np.unique(held * 2 + use[of], return_counts=True)
+            sequences = _summed(np.concatenate([sequences[0], marked >> 1]), np.concatenate([sequences[1], n * (marked & 1)]))
+    words = pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
     distinct, n = sequences
     return pa.table({
         "portion": pa.repeat(key[0], len(words) + len(distinct)),
@@ -163,10 +179,9 @@ def _trees(sequences: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, _
 
 
 def _lower_trees(key: tuple, table: pa.Table) -> pa.Table:
-    trees = [tree for _, tree in _trees(table["sequence"].to_numpy(), table["n"].to_numpy())]
-    nodes = np.concatenate([tree.nodes for tree in trees])
-    return pa.table({"ending": pa.repeat(key[0], len(nodes)), "node": nodes}
-                    | {name: np.concatenate([getattr(tree, name) for tree in trees]) for name in ("zeros", "ones", "weight")})
+    tops = pa.concat_tables(pa.table({"node": tree.nodes, "zeros": tree.zeros, "ones": tree.ones, "weight": tree.weight})
+                            for _, tree in _trees(table["sequence"].to_numpy(), table["n"].to_numpy()))
+    return tops.add_column(0, "ending", pa.repeat(key[0], len(tops)))
 
 
 def _upper_trees(table: pa.Table) -> pa.Table:
@@ -201,18 +216,23 @@ def _scores(texts: pa.Table, answers: pa.Table, all_words: float) -> pa.Table:
     asked = answers.select(["word", "count"]).filter(answers["word"].is_valid())
     count_of = dict(zip(asked["word"].to_pylist(), asked["count"].to_pylist()))
     asked = answers.select(["sequence", "chance"]).filter(answers["sequence"].is_valid())
-    place_of, chances = pd.Index(asked["sequence"].to_numpy()), asked["chance"].to_numpy()
+    known = asked["sequence"].to_numpy()
+    order = np.argsort(known)
+    known, chances = known[order], asked["chance"].to_numpy()[order]
+    del asked, order
     found = []
     for _, run in _runs(texts):
         words = Words(run, _tokens)
         counts = np.fromiter(map(count_of.__getitem__, words.distinct), np.int64, len(words.distinct))
-        sequences, lengths = _sequences(run)
-        score = np.add.reduceat(chances[place_of.get_indexer(sequences)], np.cumsum(lengths) - lengths)
+        score, lengths = np.zeros(len(run)), np.zeros(len(run), np.int64)
+        for sequences, of in _sequences(run):
+            distinct, place = np.unique(sequences, return_inverse=True)
+            score += np.bincount(of, chances[np.searchsorted(known, distinct)][place], len(run))
+            lengths += np.bincount(of, minlength=len(run))
         found.append(pa.table({
             "n_tokens": words.counts, "n_known": words.sums(counts > 0).astype(np.int64),
             "base_score": words.sums(np.log10(counts + 1.0)) - words.counts * all_words,
             "score": score, "bits_per_byte": -score * math.log2(10) / lengths}))
-    pa.default_memory_pool().release_unused()
     return pa.concat_tables(found).add_column(0, "id", texts["id"])
 
 
