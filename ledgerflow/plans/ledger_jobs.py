@@ -20,6 +20,7 @@ from ledgerflow.operators import analytics as A
 from ledgerflow.operators import graph as G
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators.groups import behaviour_groups
+from ledgerflow.operators.payees import shared_payees
 from ledgerflow.session import cut_lineage, new_folder, table
 
 # The one-day period of the period jobs, UTC, half-open.
@@ -329,6 +330,12 @@ def cluster_flows_job(spark, tables_dir):
     return G.cluster_flows(_flows(spark, tables_dir), clusters)
 
 
+def shared_payees_job(spark, tables_dir):
+    """Addresses that pay nearly the same parties without ever being spent together."""
+    clusters = G.address_clusters(_resolved(spark, tables_dir))
+    return shared_payees(_flows(spark, tables_dir), clusters)
+
+
 def taint_reachability_job(spark, tables_dir):
     seeds = watched_outputs_job(spark, tables_dir).select(F.col("tx_hash").alias("node")).distinct()
     edges = transaction_edges_job(spark, tables_dir).select(
