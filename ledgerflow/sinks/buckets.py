@@ -1,44 +1,11 @@
-"""Parquet tables partitioned by a hash bucket of their key, rewritten bucket by bucket.
-
-A micro-batch touches only the buckets its keys fall in: those are staged in a
-fresh folder and written back with dynamic partition overwrite.
-"""
+"""Parquet tables in partitions that are rewritten one by one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import exists, new_folder
-
-BUCKETS = 64
-
-
-def bucket_of(key) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-def overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: DataFrame,
-                       key: str) -> None:
-    """Stage ``rows`` (for the touched buckets only), then replace just those buckets.
-
-    A touched bucket left with no rows still has to be cleared, so it is written
-    as one marker row whose ``key`` is NULL; readers drop marker rows.
-    """
-    empty = touched.join(rows.select("bucket").distinct(), "bucket", "left_anti")
-    marker = empty.select(*[
-        (F.col("bucket") if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name))
-        for f in rows.schema.fields])
-    staging = new_folder(spark, "stage")
-    # One writer per bucket keeps the file count per batch at the touched buckets.
-    rows.unionByName(marker).repartition("bucket").write.partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+from ledgerflow.session import exists
 
 
 def stored_buckets(spark: SparkSession, path: str, ddl: str) -> DataFrame:

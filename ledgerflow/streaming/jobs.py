@@ -7,27 +7,21 @@ keyed by the batch id, or merged so that replaying a batch changes nothing).
 ``trigger(availableNow=True)`` drains what has arrived and stops; the same
 queries run continuously with a processing-time trigger.
 
-State sizes: the resolve join and the balance state hold every output that is
-not yet spent (the unspent set), with no time limit, as the definitions
-require; use the RocksDB state store provider for such state on a cluster.
+State sizes: the resolve join holds all rows of both sides with no time limit,
+as the definition requires; use the RocksDB state store provider for it on a
+cluster.  The balances keep their state in Parquet tables.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from ledgerflow.functions.hashing import ZERO_HASH
 from ledgerflow.functions.timeutil import utc_day
 from ledgerflow.operators import ledger as L
-from ledgerflow.session import new_folder
-from ledgerflow.sinks.buckets import bucket_of, overwrite_buckets, stored_buckets
+from ledgerflow.session import exists, new_folder
+from ledgerflow.sinks.buckets import stored_buckets
 from ledgerflow.sources import blocks as B
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -164,55 +158,22 @@ def daily_volume_table(spark: SparkSession, store: str) -> DataFrame:
 # Unspent balance per address over outputs and spends, both streaming
 # ---------------------------------------------------------------------------
 
-_EVENT_DDL = "o_hash string, o_index bigint, kind string, value bigint, address string"
-_DELTA_DDL = "address string, d_balance bigint, d_outputs bigint"
-_STATE_DDL = "held string, spent boolean"
-_BAL_DDL = "address string, balance bigint, outputs bigint, epoch bigint"
-
-
-def _outpoint_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per outpoint: its output rows so far and whether it is spent.
-
-    Output rows add their value while the outpoint is unspent.  Repeated outputs
-    may differ in value or address, so the first spend takes each of them back
-    from its own address.  Rows arriving after a spend add nothing.
-    """
-    held, spent = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], False)
-    out_addr, out_bal, out_n = [], [], []
-
-    def emit(address: str, value: int, rows: int) -> None:
-        out_addr.append(address)
-        out_bal.append(value)
-        out_n.append(rows)
-
-    for pdf in pdfs:
-        for kind, v, a in zip(pdf["kind"], pdf["value"], pdf["address"]):
-            if spent:
-                continue
-            if kind == "out":
-                if a is not None:
-                    held.append([a, int(v)])
-                    emit(a, int(v), 1)
-            else:
-                spent = True
-                for address, value in held:
-                    emit(address, -value, -1)
-                held = []
-    state.update((json.dumps(held), spent))
-    if out_addr:
-        yield pd.DataFrame({"address": out_addr, "d_balance": out_bal, "d_outputs": out_n})
+_OUTPOINT = ["o_hash", "o_index"]
+_EVENT_DDL = "o_hash string, o_index bigint, value bigint, address string, batch_id bigint, kind string"
+_BAL_DDL = "address string, balance bigint, outputs bigint, batch_id bigint"
 
 
 def stream_address_balances(outputs: DataFrame, refs: DataFrame, store: str, checkpoint: str,
                             available_now: bool = True):
     """Unspent balance per address over streaming outputs and spends.
 
-    Outputs and spends are merged into one event stream keyed by outpoint; a
-    stateful operator (``applyInPandasWithState``) turns them into balance
-    deltas, remembering spends whose output has not arrived.  Each micro-batch
-    folds its deltas (pre-aggregated per address) into a bucketed balance
-    table; every bucket records the last batch applied to it, so a replayed
-    batch is not applied twice.
+    Outputs and spends are merged into one event stream, and both stay in the
+    store, so a spend takes back its output whichever of them comes first.
+    Repeated outputs may differ in value or address: each counts for its own
+    address until the first spend.  A micro-batch looks up the earlier events of
+    its own outpoints only, and writes the new balances of the addresses that
+    these move.  Its rows lie under ``batch_id=<n>`` and derive from earlier
+    batches only, so a replayed batch replaces its own rows.
     """
     out_ev = outputs.select(F.col("tx_hash").alias("o_hash"), F.col("output_index").alias("o_index"),
                             F.lit("out").alias("kind"), F.col("output_value").alias("value"),
@@ -221,39 +182,45 @@ def stream_address_balances(outputs: DataFrame, refs: DataFrame, store: str, che
         F.col("prev_tx_hash").alias("o_hash"), F.col("output_index").alias("o_index"),
         F.lit("spend").alias("kind"), F.lit(None).cast("long").alias("value"),
         F.lit(None).cast("string").alias("address"))
-    deltas = out_ev.unionByName(spend_ev).groupBy("o_hash", "o_index").applyInPandasWithState(
-        _outpoint_state, StructType.fromDDL(_DELTA_DDL), StructType.fromDDL(_STATE_DDL),
-        "append", GroupStateTimeout.NoTimeout)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        d = batch.groupBy("address").agg(F.sum("d_balance").alias("d_balance"),
-                                         F.sum("d_outputs").alias("d_outputs")).withColumn(
-            "bucket", bucket_of(F.col("address")))
-        touched = d.select("bucket").distinct()
-        old_all = stored_buckets(spark, f"{store}/balances", _BAL_DDL)
-        applied = old_all.groupBy("bucket").agg(F.max("epoch").alias("epoch")).filter(
-            F.col("epoch") >= batch_id).select("bucket")
-        d = d.join(applied, "bucket", "left_anti")
-        touched = touched.join(applied, "bucket", "left_anti")
-        old = old_all.join(touched, "bucket", "left_semi")
-        merged = old.join(d, ["address", "bucket"], "full").select(
-            "address",
-            (F.coalesce("balance", F.lit(0)) + F.coalesce("d_balance", F.lit(0))).cast("long").alias("balance"),
-            (F.coalesce("outputs", F.lit(0)) + F.coalesce("d_outputs", F.lit(0))).cast("long").alias("outputs"),
-            F.lit(batch_id).cast("long").alias("epoch"), "bucket")
-        overwrite_buckets(spark, merged.filter(F.col("outputs") > 0), f"{store}/balances",
-                           touched, "address")
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(fold).option(
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").parquet(
+            f"{store}/events/batch_id={batch_id}")
+        events = spark.read.schema(_EVENT_DDL).parquet(f"{store}/events")
+        new = events.filter(F.col("batch_id") == batch_id)
+        known = events.filter(F.col("batch_id") < batch_id).join(new.select(*_OUTPOINT), _OUTPOINT, "left_semi").unionByName(new)
+        spent = known.filter("kind = 'spend'").groupBy(*_OUTPOINT).agg(F.min("batch_id").alias("spent_in"))
+        added = (F.col("batch_id") == batch_id) & F.col("spent_in").isNull()
+        taken = (F.col("batch_id") < batch_id) & (F.col("spent_in") == batch_id)
+        sign = F.when(added, 1).when(taken, -1)
+        moved = known.filter("kind = 'out' AND address IS NOT NULL").join(spent, _OUTPOINT, "left").filter(
+            added | taken).groupBy("address").agg(F.sum(sign * F.col("value")).alias("d_balance"), F.sum(sign).alias("d_outputs"))
+        held = _latest_balances(spark, store, batch_id)
+        moved.join(held, "address", "left").select(
+            "address", (F.coalesce("balance", F.lit(0)) + F.col("d_balance")).alias("balance"),
+            (F.coalesce("outputs", F.lit(0)) + F.col("d_outputs")).alias("outputs")).write.mode("overwrite").parquet(
+            f"{store}/balances/batch_id={batch_id}")
+
+    writer = out_ev.unionByName(spend_ev).writeStream.outputMode("append").foreachBatch(fold).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _latest_balances(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """``address, balance, outputs`` as of the last batch, or the last one ``before`` a batch."""
+    if not exists(spark, f"{store}/balances"):
+        return spark.createDataFrame([], _BAL_DDL).drop("batch_id")
+    rows = spark.read.schema(_BAL_DDL).parquet(f"{store}/balances")
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    return rows.groupBy("address").agg(F.max_by(F.struct("balance", "outputs"), "batch_id").alias("latest")).select(
+        "address", "latest.balance", "latest.outputs")
+
+
 def balances_table(spark: SparkSession, store: str) -> DataFrame:
-    return stored_buckets(spark, f"{store}/balances", _BAL_DDL).filter(F.col("outputs") > 0).select(
-        "address", "balance")
+    return _latest_balances(spark, store).filter(F.col("outputs") > 0).select("address", "balance")
 
 
 def await_query(query) -> None:
