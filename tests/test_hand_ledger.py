@@ -122,3 +122,18 @@ def test_dangling_and_coinbase(ledger):
     assert d == [("t3", "x9"), ("t4", "x9")]
     cb = sorted(v["tx_hash"] for v in A.coinbase_rewards(x, r).collect())
     assert cb == ["c1", "c2"]
+
+
+def test_flow_rows_move_once_to_their_cell(spark, ledger, monkeypatch):
+    o, r, _ = ledger
+    resolved = L.resolve_inputs(r, o).localCheckpoint()
+    plain = sorted(map(str, L.address_flows(resolved, o).collect()))
+    monkeypatch.setattr(L, "PAIR_CHUNK", 1)
+    assert sorted(map(str, L.address_flows(resolved, o).collect())) == plain
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = L.address_flows(resolved, o)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange for each side's rows, and one for its counts, which both sides look up.
+    assert plan.count("Exchange hashpartitioning") == 2 + 2 * 2
