@@ -206,3 +206,16 @@ def test_peel_chains(spark):
     r = spark.createDataFrame(refs, "tx_hash string, input_index long, prev_tx_hash string, output_index long, timestamp timestamp")
     got = sorted(tuple(x) for x in G.peel_chains(o, r).collect())
     assert got == [("a0", "a6", 7, 5 + 6 * 7, 40), ("b1", "b2", 2, 28, 12)]
+
+
+def test_rounds_move_nodes_and_not_edges(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = G._dealt(spark.range(1000).select((F.col("id") % 10).alias("src"), F.col("id").alias("dst")), 1000)
+        met = spark.range(5).withColumnRenamed("id", "node").join(edges, F.col("node") == F.col("src"))
+        assert len(met.collect()) == 500
+        plan = met._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("InMemoryTableScan")[0].count("Exchange hashpartitioning") == 1
+        edges.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
