@@ -251,16 +251,15 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5)
     the next round.  Convergence is geometric with ratio at most d, so after
     stopping each score is within about ``rel_tol * d / (1 - d)`` (relative).
     """
-    e = cut_lineage(edges.select("src", "dst").distinct())
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    nodes = cut_lineage(nodes.join(outdeg, "node", "left").select(
-        "node", F.coalesce("out", F.lit(0)).alias("out")))
-    n = nodes.count()
+    names, links = _numbered(edges, new_folder(edges.sparkSession, "ranks"))
+    n = names.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return names.select("node", F.lit(0.0).alias("score"))
+    e = _dealt(links, links.count())
+    outdeg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    rank = cut_lineage(names.select(F.col("id").alias("node")).join(outdeg, "node", "left").select(
+        "node", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n).alias("score")))
     rounds = _Rounds(every=4)
-    rank = nodes.select("node", "out", F.lit(1.0 / n).alias("score"))
     dangling = rank.filter(F.col("out") == 0).count() / n
     while True:
         contrib = rank.filter(F.col("out") > 0).join(e, rank["node"] == e["src"]).groupBy(
@@ -275,8 +274,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5)
         dangling = stats[1] or 0.0
         if stats[0] < rel_tol:
             break
-    out = cut_lineage(rank.select("node", "score"))
+    out = cut_lineage(names.join(rank.select(F.col("node").alias("id"), "score"), "id").select("node", "score"))
     rounds.release()
+    e.unpersist()
     return out
 
 
