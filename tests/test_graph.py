@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.hashing import COINBASE_INDEX, ZERO_HASH
 from ledgerflow.operators import graph as G
+from ledgerflow.operators import groups
 from ledgerflow.plans import ledger_jobs as J
 from ledgerflow.plans import reference_sql
 
@@ -219,3 +220,12 @@ def test_rounds_move_nodes_and_not_edges(spark):
         edges.unpersist()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_grouping_addresses_takes_tasks_by_their_number(spark, monkeypatch):
+    parts, fit = [], groups.KMeans.fit
+    monkeypatch.setattr(groups.KMeans, "fit", lambda self, points: parts.append(points.rdd.getNumPartitions()) or fit(self, points))
+    addresses = spark.range(0, 400, 1, 40).select(F.col("id").cast("string").alias("address"), F.col("id").alias("received"))
+    found = groups.behaviour_groups(addresses, ["received"], starts=2)
+    assert found.select("address").distinct().count() == 400
+    assert parts == [1, 1]
