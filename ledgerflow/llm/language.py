@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import code_points, slices
+from ledgerflow.llm.words import code_points, text_runs
 
 UNDETERMINED = "und"
 LANE = 512
@@ -99,7 +99,11 @@ class LanguageModel:
                 table[state, c] = to
         table[0, SPACE + 1:PAD] = RESTART
         table[:, PAD] = np.arange(len(moves))
-        return (table % RESTART * self.width + table // RESTART * RESTART).astype(np.int32).ravel()
+        restarts = table & RESTART
+        table ^= restarts
+        table *= self.width
+        table |= restarts
+        return table.ravel()
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of phrases each text needs per language, and its number of letters and gaps."""
@@ -176,7 +180,7 @@ def language_of(spark: SparkSession, samples: dict[str, str]):
         if not built:  # once per task; the samples are far smaller than the tables made from them
             built.append(LanguageModel(shipped.value))
         langs, scores = [], [np.zeros(0)]
-        for run in slices(texts.to_pylist()):
+        for run in text_runs(texts):
             lang, score = built[0].identify(run)
             langs += lang
             scores.append(score)

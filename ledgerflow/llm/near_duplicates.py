@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.groups import lowest_linked, stored
-from ledgerflow.llm.words import hashes, mixed, slices
+from ledgerflow.llm.words import hashes, mixed, text_runs
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.session import cut_lineage
 
@@ -108,7 +108,7 @@ def _sketch(words: int):
     @F.arrow_udf("struct<n: bigint, digest: array<bigint>, bands: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
         n, digests, bands = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)], [np.zeros((0, BANDS), np.int64)]
-        for run in slices(texts.to_pylist()):
+        for run in text_runs(texts):
             sets, counts = shingle_sets(run, words)
             ends = np.concatenate([[0], np.cumsum(counts)])
             with np.errstate(over="ignore"):
@@ -130,7 +130,7 @@ def _rows(table: np.ndarray) -> pa.Array:
 def _set_of(words: int):
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        parts = [shingle_sets(run, words) for run in slices(texts.to_pylist())]
+        parts = [shingle_sets(run, words) for run in text_runs(texts)]
         counts = np.concatenate([c for _, c in parts]) if parts else np.zeros(0, np.int64)
         flat = np.concatenate([s for s, _ in parts]) if parts else np.zeros(0, np.uint64)
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(flat.view(np.int64)))

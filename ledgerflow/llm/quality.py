@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerflow.llm.pieces import take_runs
-from ledgerflow.llm.words import Words, code_points, hashes, slices
+from ledgerflow.llm.words import Words, code_points, hashes, text_runs
 
 BUCKETS = 2**18
 DIMENSIONS = 8
@@ -86,7 +86,7 @@ def draw_words(texts: list[str]) -> list[str]:
 
 @F.arrow_udf(StringType())
 def drawn_words(texts: pa.Array) -> pa.Array:
-    return pa.array([drawn for run in slices(texts.to_pylist()) for drawn in draw_words(run)], pa.string())
+    return pa.array([drawn for run in text_runs(texts) for drawn in draw_words(run)], pa.string())
 
 
 def fit(examples: list[tuple[int, str]], batch: int = 32, rate: float = 2.0, seed: int = 7) -> tuple[np.ndarray, float]:
@@ -151,7 +151,7 @@ def quality_score(spark: SparkSession, examples: DataFrame):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [score_texts(run, shipped.value, bias) for run in slices(texts.to_pylist())]
+        parts = [score_texts(run, shipped.value, bias) for run in text_runs(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
 
     def of(text: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from ledgerflow.llm.words import Words, slices
+from ledgerflow.llm.words import Words, text_runs
 
 TRAINING_ROWS = 6000
 NEAR = 5  # words between an insult and a second-person word that still count as close
@@ -135,7 +135,7 @@ class ToxicityModel:
 
         @F.arrow_udf("array<double>")
         def measure(texts: pa.Array) -> pa.Array:
-            parts = [features(run, shipped.value) for run in slices(texts.to_pylist())]
+            parts = [features(run, shipped.value) for run in text_runs(texts)]
             flat = np.concatenate(parts).ravel() if parts else np.zeros(0)
             return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(FEATURES), pa.int32()), pa.array(flat))
 

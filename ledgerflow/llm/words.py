@@ -8,12 +8,15 @@ Whatever is costly per word is then done once per distinct word.
 
 from __future__ import annotations
 
+import ctypes
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_CHARS = 2_000_000
+SLICE_ROWS = 500
 
 
 def slices(texts: list[str | None], budget: int = SLICE_CHARS) -> Iterator[list[str]]:
@@ -31,6 +34,26 @@ def slices(texts: list[str | None], budget: int = SLICE_CHARS) -> Iterator[list[
         yield run
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which a worker would otherwise keep, even while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def text_runs(texts: pa.Array, rows: int = SLICE_ROWS, budget: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """``slices`` of an Arrow array of texts, of at most ``rows`` texts each.
+
+    Only the rows at hand become Python text, and what a run's work has freed
+    is given back before the next one.
+    """
+    for start in range(0, len(texts), rows):
+        for run in slices(texts.slice(start, rows).to_pylist(), budget):
+            yield run
+            give_back()
+
+
 class Words:
     """``distinct`` words, ``codes`` of all words in order, ``counts`` of words per text."""
 
