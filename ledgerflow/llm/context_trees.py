@@ -24,7 +24,6 @@ rows are scored, and learnt from, like any others.
 
 from __future__ import annotations
 
-import ctypes
 import math
 from collections.abc import Iterator
 
@@ -34,11 +33,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.groups import stored
-from ledgerflow.llm.words import Words, slices
+from ledgerflow.llm.words import Words, text_runs
 
 DEPTH = 5
 PORTION = 24_000_000
 RUN_ROWS, RUN_CHARS, PIECE = 250, 500_000, 500_000
+SENT_ROWS = 100_000  # rows that a task sends back at once
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END, START = b"\n", b"\0" * (DEPTH - 1) + b" "
@@ -73,43 +73,40 @@ def _sequences(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found[own], of[own]
 
 
-def _give_back() -> None:
-    """Return freed memory to the system, which a worker would otherwise keep, even while it waits for its next task."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-    if trim:
-        trim(0)
+def _held_by(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and byte sequences of a portion, with their counts in the texts to learn from (0 if only in others).
 
-
-def _runs(table: pa.Table) -> Iterator[tuple[int, list[str]]]:
-    """Runs of whole texts of bounded size, each with the number of its first row."""
-    done = 0
-    for batch in table.select(["text"]).to_batches(max_chunksize=RUN_ROWS):
-        for run in slices(batch.column(0).to_pylist(), RUN_CHARS):
-            yield done, run
+    Sequences are kept apart by the byte before the last, so that adding a run
+    sorts a small part of them at a time and not all in one large piece.
+    """
+    words, sequences, none = [], {}, (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    for batch in batches:
+        learn, done = batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64), 0
+        for run in text_runs(batch["text"], RUN_ROWS, RUN_CHARS):
+            use = learn[done:done + len(run)]
             done += len(run)
-            _give_back()
-
-
-def _held_by(key: tuple, table: pa.Table) -> pa.Table:
-    """The words and byte sequences of a portion, with their counts in the texts to learn from (0 if only in others)."""
-    learn = table["learn"].to_numpy().astype(np.int64)
-    words, sequences = [], (np.zeros(0, np.int64), np.zeros(0, np.int64))
-    for first, run in _runs(table):
-        use = learn[first:first + len(run)]
-        found = Words(run, _tokens)
-        of_word = np.bincount(found.codes, np.repeat(use, found.counts), len(found.distinct)).astype(np.int64)
-        words.append(pa.table({"word": pa.array(found.distinct, pa.binary()), "n": of_word}))
-        for held, of in _sequences(run):
-            marked, n = np.unique(held * 2 + use[of], return_counts=True)
-            sequences = _summed(np.concatenate([sequences[0], marked >> 1]), np.concatenate([sequences[1], n * (marked & 1)]))
+            found = Words(run, _tokens)
+            of_word = np.bincount(found.codes, np.repeat(use, found.counts), len(found.distinct)).astype(np.int64)
+            words.append(pa.table({"word": pa.array(found.distinct, pa.binary()), "n": of_word}))
+            for held, of in _sequences(run):
+                marked, n = np.unique(held * 2 + use[of], return_counts=True)
+                distinct, n = marked >> 1, n * (marked & 1)
+                endings, starts = np.unique(distinct >> 8 * DEPTH, return_index=True)
+                for ending, start, end in zip(endings.tolist(), starts.tolist(), [*starts[1:].tolist(), len(distinct)]):
+                    known, counts = sequences.get(ending, none)
+                    sequences[ending] = _summed(np.concatenate([known, distinct[start:end]]), np.concatenate([counts, n[start:end]]))
     words = pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
-    distinct, n = sequences
-    return pa.table({
-        "portion": pa.repeat(key[0], len(words) + len(distinct)),
-        "word": pa.chunked_array([*words["word"].chunks, pa.nulls(len(distinct), pa.binary())]),
-        "sequence": pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(distinct)]),
-        "n": pa.chunked_array([*words["n_sum"].chunks, pa.array(n)])})
+    for part in words.to_batches(max_chunksize=SENT_ROWS):
+        yield _held(key[0], part["word"], pa.nulls(len(part), pa.int64()), part["n_sum"])
+    del words
+    for known, counts in sequences.values():
+        for start in range(0, len(known), SENT_ROWS):
+            distinct, n = pa.array(known[start:start + SENT_ROWS]), pa.array(counts[start:start + SENT_ROWS])
+            yield _held(key[0], pa.nulls(len(distinct), pa.binary()), distinct, n)
+
+
+def _held(portion: pa.Scalar, word: pa.Array, sequence: pa.Array, n: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"portion": pa.repeat(portion, len(n)), "word": word, "sequence": sequence, "n": n})
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,7 +218,7 @@ def _scores(texts: pa.Table, answers: pa.Table, all_words: float) -> pa.Table:
     known, chances = known[order], asked["chance"].to_numpy()[order]
     del asked, order
     found = []
-    for _, run in _runs(texts):
+    for run in (run for part in texts["text"].chunks for run in text_runs(part, RUN_ROWS, RUN_CHARS)):
         words = Words(run, _tokens)
         counts = np.fromiter(map(count_of.__getitem__, words.distinct), np.int64, len(words.distinct))
         score, lengths = np.zeros(len(run)), np.zeros(len(run), np.int64)

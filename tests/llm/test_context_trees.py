@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import context_trees
@@ -69,3 +70,17 @@ def test_scores_of_nothing_and_without_training(spark):
     docs = spark.createDataFrame([(1, "ab", "", 0, 0)], DOCS)
     row = context_trees.text_scores(docs, F.lit(False)).first()
     assert row.n_known == 0 and row.score == pytest.approx(4 * 8 * math.log10(0.5))
+
+
+def test_a_portion_is_read_and_sent_in_pieces(monkeypatch):
+    monkeypatch.setattr(context_trees, "SENT_ROWS", 5)
+    texts = pa.record_batch({"text": ["one two one", "two three", None, "one"], "learn": [True, False, True, True]})
+    found = {}
+    for size in (4, 1):
+        batches = (texts.slice(k, size) for k in range(0, 4, size))
+        sent = list(context_trees._held_by((pa.scalar(7, pa.int64()),), batches))
+        assert max(map(len, sent)) <= 5
+        found[size] = sorted(map(repr, pa.Table.from_batches(sent).to_pylist()))
+    assert found[4] == found[1]
+    assert repr({"portion": 7, "word": b"one", "sequence": None, "n": 3}) in found[4]
+    assert repr({"portion": 7, "word": b"three", "sequence": None, "n": 0}) in found[4]
